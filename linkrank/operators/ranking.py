@@ -157,14 +157,21 @@ def initial_ranks(pages: DataFrame, start: DataFrame | None = None) -> DataFrame
     )
 
 
-def propagate(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+def propagate(
+    graph: RankGraph, ranks: DataFrame, damping: float = DAMPING, inflow_scale: float = 1.0
+) -> DataFrame:
     """One synchronous round: the next rank of every page of ``graph``.
 
     Sources absent from ``ranks`` send nothing; ranks of pages outside the
     graph are ignored; a page receiving nothing gets exactly ``1 - d``.
+    ``inflow_scale`` multiplies every contribution (used to re-weight a
+    sampled graph); at 1.0 the arithmetic is exactly the recurrence.
     """
     r = ranks.select(F.col("page_id").alias("src_page"), "rank")
-    share = (F.col("rank") * F.col("occurrences") / F.col("num_links")).alias("contribution")
+    share = F.col("rank") * F.col("occurrences") / F.col("num_links")
+    if inflow_scale != 1.0:
+        share = share * F.lit(float(inflow_scale))
+    share = share.alias("contribution")
     parts = [
         graph.links.join(r.hint("shuffle_hash"), F.col(FROM) == F.col("src_page")).select(
             F.col(TO).alias("page_id"), share
@@ -206,6 +213,7 @@ def run_rounds(
     start: DataFrame | None = None,
     first_round: int = 1,
     on_round: RoundHook = checkpoint_round,
+    inflow_scale: float = 1.0,
 ) -> DataFrame:
     """Apply rounds ``first_round..num_iterations`` to ``start`` (1.0 if None).
 
@@ -215,7 +223,7 @@ def run_rounds(
     validate_parameters(num_iterations, damping)
     ranks = initial_ranks(graph.pages) if start is None else start
     for t in range(first_round, num_iterations + 1):
-        ranks = on_round(t, propagate(graph, ranks, damping))
+        ranks = on_round(t, propagate(graph, ranks, damping, inflow_scale))
     return ranks
 
 
@@ -228,6 +236,7 @@ def pagerank(
     num_partitions: int | None = None,
     hot_degree: int | None = None,
     on_round: RoundHook = checkpoint_round,
+    inflow_scale: float = 1.0,
 ) -> DataFrame:
     """Ranks ``page_id, rank`` of every page after exactly ``num_iterations`` rounds.
 
@@ -242,7 +251,9 @@ def pagerank(
         ranks = initial_ranks(graph.pages, start)
         if num_iterations == 0:
             return on_round(0, ranks)
-        return run_rounds(graph, num_iterations, damping, start=ranks, on_round=on_round)
+        return run_rounds(
+            graph, num_iterations, damping, start=ranks, on_round=on_round, inflow_scale=inflow_scale
+        )
     finally:
         graph.release()
 

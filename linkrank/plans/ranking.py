@@ -24,8 +24,10 @@ _EDGES = (
 )
 
 
-def pagerank_sql(rounds: int, damping: float, warm_start: bool = False) -> str:
-    """SQL for ``page_id, rank`` after ``rounds`` rounds over ``page_links``.
+def pagerank_sql(
+    rounds: int, damping: float, warm_start: bool = False, edges_sql: str = _EDGES
+) -> str:
+    """SQL for ``page_id, rank`` after ``rounds`` rounds over the rows of ``edges_sql``.
 
     With ``warm_start`` the start is the ``saved_ranks`` rank where present.
     """
@@ -37,7 +39,7 @@ def pagerank_sql(rounds: int, damping: float, warm_start: bool = False) -> str:
         else "SELECT page_id, 1.0::DOUBLE AS rank FROM v"
     )
     ctes = [
-        f"e AS ({_EDGES})",
+        f"e AS ({edges_sql})",
         "deg AS (SELECT from_page, count(*) AS n FROM e GROUP BY from_page)",
         "ew AS (SELECT e.from_page, e.to_page, deg.n FROM e JOIN deg USING (from_page))",
         "v AS (SELECT from_page AS page_id FROM e UNION SELECT to_page FROM e)",
