@@ -50,6 +50,10 @@ from linkrank.session import ensure_checkpoint_dir
 MAX_HOT_SOURCES = 1_000_000
 # A source is never treated as hot below this out-degree.
 MIN_HOT_DEGREE = 100_000
+# Rounds between checkpoints of the ranks.  Hot sources read the ranks twice
+# per round, so their plans are cut more often to keep plans small.
+CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY_WITH_HOT = 2
 
 RoundHook = Callable[[int, DataFrame], DataFrame]
 
@@ -136,11 +140,8 @@ def prepare_graph(
         .select(FROM, TO, "occurrences", "num_links")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Filled by the first round that reads them.
     pages = endpoint_ids(weighted).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    links.count()
-    pages.count()
-    if hot_links is not None:
-        hot_links.count()
     persisted.extend([links, pages])
     return RankGraph(links, hot_links, hot_sources, pages, n, threshold, tuple(persisted))
 
@@ -235,8 +236,9 @@ def pagerank(
     start: DataFrame | None = None,
     num_partitions: int | None = None,
     hot_degree: int | None = None,
-    on_round: RoundHook = checkpoint_round,
+    on_round: RoundHook | None = None,
     inflow_scale: float = 1.0,
+    checkpoint_every: int | None = None,
 ) -> DataFrame:
     """Ranks ``page_id, rank`` of every page after exactly ``num_iterations`` rounds.
 
@@ -244,9 +246,22 @@ def pagerank(
     self-links count.  ``start`` (``page_id, rank``) replaces the initial 1.0
     for the pages it lists (a warm start).  The result is materialised in the
     checkpoint folder, so the cached layout is released before returning.
+    Ranks are checkpointed every ``checkpoint_every`` rounds and after the
+    last; rounds in between are planned as one query, which saves a job and
+    a write per round while keeping any recomputation short.
     """
     validate_parameters(num_iterations, damping)
     graph = prepare_graph(edges, num_partitions=num_partitions, hot_degree=hot_degree)
+    if on_round is None:
+        every = checkpoint_every or (
+            CHECKPOINT_EVERY_WITH_HOT if graph.hot_links is not None else CHECKPOINT_EVERY
+        )
+
+        def on_round(t: int, ranks: DataFrame) -> DataFrame:
+            if t % every == 0 or t == num_iterations:
+                return checkpoint_round(t, ranks)
+            return ranks
+
     try:
         ranks = initial_ranks(graph.pages, start)
         if num_iterations == 0:
@@ -268,14 +283,17 @@ def rank_mass_trace(
 ) -> tuple[DataFrame, list[tuple[int, float, int]]]:
     """PageRank plus ``(iteration, total_rank, num_pages)`` after every ``every``-th and the last round.
 
-    The totals are aggregated from each round's checkpointed ranks, a pass
-    over one row per page; the edges are not read again.
+    The ranks of each reported round are checkpointed and the totals
+    aggregated from them, a pass over one row per page; the edges are not
+    read again.
     """
     trace: list[tuple[int, float, int]] = []
 
     def record(t: int, ranks: DataFrame) -> DataFrame:
+        if t % every != 0 and t != num_iterations:
+            return ranks
         done = checkpoint_round(t, ranks)
-        if t > 0 and (t % every == 0 or t == num_iterations):
+        if t > 0:
             row = done.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
             trace.append((t, float(row["s"] or 0.0), int(row["n"])))
         return done
