@@ -45,6 +45,7 @@ from linkrank.operators.ranking import (
     pagerank_step,
     prepare_graph,
     propagate,
+    rank_convergence,
     rank_mass_trace,
     run_rounds,
     validate_parameters,

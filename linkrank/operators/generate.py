@@ -26,15 +26,11 @@ pages is generated in parallel with no shuffle of the links themselves.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import hash_uniform_pair
 
-log = logging.getLogger(__name__)
-
 PAGES_PER_CHUNK = 1_000
 ATTEMPTS = 8
 EXTRA_ATTEMPTS = 192
@@ -159,11 +155,3 @@ def generate_links(
             F.col("dest").cast("int").alias("to_page"),
         )
     )
-
-
-def log_rejections(specs: DataFrame) -> list[int]:
-    """Ids of refused parameter sets (a bounded parameter table), logged as warnings."""
-    ids = [r["spec_id"] for r in rejected_specs(specs).collect()]
-    for spec_id in ids:
-        log.warning("generator spec %s rejected: min_links above max_links", spec_id)
-    return ids

@@ -302,6 +302,40 @@ def rank_mass_trace(
     return ranks, trace
 
 
+def rank_convergence(
+    edges: DataFrame,
+    num_iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+    *,
+    hot_degree: int | None = None,
+) -> list[tuple[int, float, float]]:
+    """``(iteration, l1_change, max_change)`` of the ranks after each round.
+
+    Shows how far the fixed round count is from a fixed point: the change is
+    measured against the previous round's ranks (round 0 is all 1.0).  Each
+    round is checkpointed, and the comparison is a join of two one-row-per-
+    page tables that share their hash partitioning.
+    """
+    changes: list[tuple[int, float, float]] = []
+    previous: list[DataFrame] = []
+
+    def record(t: int, ranks: DataFrame) -> DataFrame:
+        done = checkpoint_round(t, ranks)
+        if previous:
+            paired = done.join(previous[0].withColumnRenamed("rank", "before"), "page_id")
+        else:
+            paired = done.withColumn("before", F.lit(1.0))
+        delta = F.abs(F.col("rank") - F.col("before"))
+        row = paired.agg(F.sum(delta).alias("l1"), F.max(delta).alias("mx")).first()
+        if t > 0:
+            changes.append((t, float(row["l1"] or 0.0), float(row["mx"] or 0.0)))
+        previous[:] = [done]
+        return done
+
+    pagerank(edges, num_iterations, damping, hot_degree=hot_degree, on_round=record)
+    return changes
+
+
 def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """``page_id, contribution`` per edge row whose source has a rank: rank(u) / out(u).
 

@@ -12,6 +12,7 @@ checkpoint folder, returning the written table as read back.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,8 @@ from linkrank import sources as src
 from linkrank.functions import DAMPING, ITERATIONS
 from linkrank.session import scratch_path
 
+log = logging.getLogger(__name__)
+
 WRITE_BATCH_ROWS = 1000
 TRACE_EVERY = 2
 REPORT_TOP = 20
@@ -151,23 +154,27 @@ def ranking_job_restart(
 @dataclass
 class LoadReport:
     written: src.WriteResult
-    rejected_specs: list[int]
+    rejected_specs: DataFrame
+    num_rejected: int
     preview: list[Row]
 
 
 def load_links_job(spark: SparkSession, specs_path: str, target: str) -> LoadReport:
     """Generate the link graph of every parameter set and replace the link table.
 
-    Specs with ``min_links`` above ``max_links`` are rejected (logged and
-    listed).  The written table is read back and its count compared with the
-    rows generated; ten rows are previewed.
+    Specs with ``min_links`` above ``max_links`` are rejected (counted,
+    logged, and returned as a DataFrame).  The written table is read back
+    and its count compared with the rows generated; ten rows are previewed.
     """
     specs = src.read_specs(spark, specs_path)
-    rejected = ops.generate.log_rejections(specs)
+    rejected = ops.rejected_specs(specs)
+    num_rejected = rejected.count()
+    if num_rejected:
+        log.warning("%d generator specs rejected: min_links above max_links", num_rejected)
     links = ops.generate_links(specs)
     written = src.replace_table(links, target, sources=(specs_path,))
     preview = src.read_back(spark, written).limit(PREVIEW_ROWS).collect()
-    return LoadReport(written, rejected, preview)
+    return LoadReport(written, rejected, num_rejected, preview)
 
 
 # ---- jobs over a folder of tables -------------------------------------------

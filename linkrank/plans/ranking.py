@@ -180,3 +180,22 @@ SELECT coalesce(n.page_id, o.page_id) AS page_id, o.rank AS old_rank, n.rank AS
 FROM r10 n FULL OUTER JOIN saved_ranks o ON n.page_id = o.page_id
 """
 )
+
+
+def rank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the ranks still move in each of the ten rounds (L1 and largest change)."""
+    changes = ops.rank_convergence(edges_of(spark, data_dir), ITERATIONS, DAMPING)
+    return spark.createDataFrame(changes, "iteration INT, l1_change DOUBLE, max_change DOUBLE")
+
+
+def rank_convergence_sql(rounds: int = ITERATIONS, damping: float = DAMPING) -> str:
+    head = pagerank_sql(rounds, damping).rsplit("\nSELECT", 1)[0]
+    parts = [
+        f"SELECT CAST({t} AS INTEGER) AS iteration, sum(abs(b.rank - a.rank)) AS l1_change, "
+        f"max(abs(b.rank - a.rank)) AS max_change FROM r{t - 1} a JOIN r{t} b USING (page_id)"
+        for t in range(1, rounds + 1)
+    ]
+    return head + "\n" + " UNION ALL ".join(parts)
+
+
+RANK_CONVERGENCE_SQL = rank_convergence_sql()

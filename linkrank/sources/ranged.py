@@ -83,8 +83,15 @@ def read_edges_ranged(
     ``jdbc_url`` the table is read over JDBC with one predicate per range.
     """
     if jdbc_url is not None:
-        reader_df = spark.read.jdbc(jdbc_url, jdbc_table, properties=jdbc_properties or {})
-        lo, hi, _ = source_bounds(reader_df.select(FROM, TO))
+        # The profile runs inside the database; only one row comes back.
+        profile = (
+            f"(SELECT MIN({FROM}) AS min_page, MAX({FROM}) AS max_page, "
+            f"COUNT(*) AS total_rows FROM {jdbc_table}) profile"
+        )
+        row = spark.read.jdbc(jdbc_url, profile, properties=jdbc_properties or {}).first()
+        if not row["total_rows"] or row["min_page"] is None:
+            raise EmptySourceError(f"{jdbc_table} has no row with a source page")
+        lo, hi = int(row["min_page"]), int(row["max_page"])
         predicates = [
             f"{FROM} >= {s.start_page} AND {FROM} <= {s.end_page}"
             for s in slice_bounds(lo, hi, num_slices)

@@ -100,3 +100,48 @@ def test_step_uses_only_ranked_sources(spark):
     saved = spark.createDataFrame([(0, 2.0), (9, 5.0)], "page_id BIGINT, rank DOUBLE")
     got = {r["page_id"]: r["rank"] for r in pagerank_step(edges, saved).collect()}
     assert got == pytest.approx({0: FLOOR, 1: FLOOR + 0.85 * 2.0, 2: FLOOR})
+
+
+def test_link_farm_split_matches_plain_layout(spark):
+    # made-up graph: source 0 holds a third of all link rows
+    farm = [(0, i) for i in range(1, 3001)]
+    rest = [(i, (i * 7919) % 3001) for i in range(1, 3001)] + [(i, (i * 104729) % 2999 + 1) for i in range(1, 3001)]
+    edges = edges_df(spark, farm + rest).repartition(6)
+    plain = {r["page_id"]: r["rank"] for r in pagerank(edges, 10).collect()}
+    split = {r["page_id"]: r["rank"] for r in pagerank(edges, 10, hot_degree=100).collect()}
+    assert plain.keys() == split.keys()
+    for page, rank in plain.items():
+        assert split[page] == pytest.approx(rank, rel=1e-12)
+
+
+def test_link_farm_ranks_join_by_broadcast(spark, capsys):
+    from linkrank.operators import initial_ranks, prepare_graph, propagate
+
+    farm = [(0, i) for i in range(1, 500)] + [(i, 0) for i in range(1, 500)]
+    graph = prepare_graph(edges_df(spark, farm), hot_degree=100)
+    try:
+        assert graph.hot_links is not None
+        capsys.readouterr()
+        propagate(graph, initial_ranks(graph.pages)).explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+    finally:
+        graph.release()
+
+
+def test_plan_size_does_not_grow_with_rounds(spark, capsys):
+    from linkrank.operators import initial_ranks, prepare_graph, propagate
+
+    graph = prepare_graph(edges_df(spark, TINY["diamond"][0]))
+    try:
+        r1 = propagate(graph, initial_ranks(graph.pages))
+        one = r1.checkpoint()
+        two = propagate(graph, one)
+        three = propagate(graph, propagate(graph, one).checkpoint())
+        capsys.readouterr()
+        two.explain()
+        plan2 = capsys.readouterr().out
+        three.explain()
+        plan3 = capsys.readouterr().out
+        assert len(plan2.splitlines()) == len(plan3.splitlines())
+    finally:
+        graph.release()
