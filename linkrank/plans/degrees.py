@@ -23,6 +23,7 @@ VERTICES_SQL = _PAGES
 
 
 def vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct pages in the graph (0 for no edges)."""
     return ops.vertex_count(edges_of(spark, data_dir))
 
 
@@ -30,6 +31,7 @@ VERTEX_COUNT_SQL = f"SELECT count(*) AS num_pages FROM ({_PAGES})"
 
 
 def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-link row count of every page with at least one out-link."""
     return ops.out_degrees(edges_of(spark, data_dir))
 
 
@@ -37,6 +39,7 @@ OUT_DEGREE_SQL = f"SELECT from_page, count(*) AS num_links FROM ({_EDGES}) GROUP
 
 
 def in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-link row count of every page pointed to at least once."""
     return ops.in_degrees(edges_of(spark, data_dir))
 
 
@@ -44,6 +47,7 @@ IN_DEGREE_SQL = f"SELECT to_page AS page_id, count(*) AS in_links FROM ({_EDGES}
 
 
 def edges_with_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edge row with its source page's out-link count."""
     return ops.edges_with_degree(edges_of(spark, data_dir))
 
 
@@ -55,6 +59,7 @@ SELECT e.from_page, e.to_page, d.num_links FROM e JOIN d USING (from_page)
 
 
 def distinct_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linked page: link rows received and distinct pages linking to it."""
     return ops.distinct_referrers(edges_of(spark, data_dir))
 
 
@@ -65,6 +70,7 @@ FROM ({_EDGES}) GROUP BY to_page
 
 
 def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 pages with the most incoming link rows, ties by lower id."""
     return ops.top_in_degree(edges_of(spark, data_dir))
 
 
@@ -75,6 +81,7 @@ GROUP BY to_page ORDER BY in_links DESC, page_id LIMIT 20
 
 
 def top_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 pages with the most outgoing link rows (where link farms show up)."""
     return ops.top_out_degree(edges_of(spark, data_dir))
 
 
@@ -96,6 +103,7 @@ deg AS (
 
 
 def in_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages per number of incoming link rows, zero included."""
     return ops.in_degree_histogram(edges_of(spark, data_dir))
 
 
@@ -103,6 +111,7 @@ IN_DEGREE_HISTOGRAM_SQL = _DEGREES + "SELECT in_links, count(*) AS num_pages FRO
 
 
 def out_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages per number of outgoing link rows, zero included."""
     return ops.out_degree_histogram(edges_of(spark, data_dir))
 
 
@@ -110,6 +119,7 @@ OUT_DEGREE_HISTOGRAM_SQL = _DEGREES + "SELECT out_links, count(*) AS num_pages F
 
 
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that receive links but send none, so their rank leaks."""
     return ops.dangling_pages(edges_of(spark, data_dir))
 
 
@@ -117,6 +127,7 @@ DANGLING_PAGES_SQL = _DEGREES + "SELECT page_id, in_links FROM deg WHERE out_lin
 
 
 def pages_without_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that link out but receive nothing; their rank is the floor."""
     return ops.pages_without_inlinks(edges_of(spark, data_dir))
 
 

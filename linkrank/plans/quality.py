@@ -12,6 +12,7 @@ from linkrank.session import scratch_path
 
 
 def edge_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row health profile: nulls, self-links, repeats, pages, leaks, largest in-degree."""
     return ops.edge_quality_profile(edges_of(spark, data_dir))
 
 
@@ -38,6 +39,7 @@ FROM raw
 
 
 def duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links occurring more than once, with how often."""
     return ops.duplicate_links(edges_of(spark, data_dir))
 
 
@@ -49,6 +51,7 @@ GROUP BY from_page, to_page HAVING count(*) >= 2
 
 
 def self_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that link to themselves, with how many such rows."""
     return ops.self_links(edges_of(spark, data_dir))
 
 
@@ -59,6 +62,7 @@ WHERE from_page = to_page GROUP BY from_page
 
 
 def clean_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct proper links: no null end, no self-link, each pair once."""
     return ops.clean_edges(edges_of(spark, data_dir))
 
 

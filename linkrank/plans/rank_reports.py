@@ -17,6 +17,7 @@ s AS (SELECT r.page_id, r.rank, coalesce(i.n, 0) AS in_links
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest saved ranks, ties by lower page id."""
     return ops.top_pages(ranks_of(spark, data_dir))
 
 
@@ -24,6 +25,7 @@ TOP_PAGES_SQL = "SELECT page_id, rank FROM saved_ranks ORDER BY rank DESC, page_
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest saved ranks with their 1-based position."""
     return ops.leaderboard(ranks_of(spark, data_dir))
 
 
@@ -34,6 +36,7 @@ FROM saved_ranks ORDER BY rank DESC, page_id LIMIT 20
 
 
 def sorted_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All saved ranks, highest first (the order is part of the result)."""
     return ops.sorted_ranks(ranks_of(spark, data_dir))
 
 
@@ -41,6 +44,7 @@ SORTED_RANKS_SQL = "SELECT page_id, rank FROM saved_ranks ORDER BY rank DESC, pa
 
 
 def rank_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total, extremes, mean and floor-rank pages of the saved ranks."""
     return ops.rank_summary(ranks_of(spark, data_dir))
 
 
@@ -53,6 +57,7 @@ FROM saved_ranks
 
 
 def rank_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank deciles of the saved ranks."""
     return ops.rank_deciles(ranks_of(spark, data_dir))
 
 
@@ -66,6 +71,7 @@ WHERE o.pos = (q * n.n + 9) // 10
 
 
 def rank_share_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all saved rank held by the top 1, 10, 100 and 1000 pages."""
     return ops.rank_share_top(ranks_of(spark, data_dir))
 
 
@@ -80,6 +86,7 @@ GROUP BY k
 
 
 def rank_vs_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest-ranked pages beside their incoming link rows."""
     return ops.rank_vs_inlinks(ranks_of(spark, data_dir), edges_of(spark, data_dir))
 
 
@@ -90,6 +97,7 @@ RANK_VS_INLINKS_SQL = (
 
 
 def avg_rank_by_inlinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean saved rank and page count per number of incoming link rows."""
     return ops.avg_rank_by_inlinks(ranks_of(spark, data_dir), edges_of(spark, data_dir))
 
 
@@ -101,6 +109,7 @@ AVG_RANK_BY_INLINKS_SQL = (
 
 
 def rank_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph pages without a saved rank ('unranked') and saved pages gone from the graph ('stale')."""
     return ops.rank_coverage_gaps(ranks_of(spark, data_dir), edges_of(spark, data_dir))
 
 
@@ -115,6 +124,7 @@ SELECT page_id, 'stale' FROM saved_ranks WHERE page_id NOT IN (SELECT page_id FR
 
 
 def rank_inlink_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson and Spearman correlation of saved rank and incoming link rows."""
     return ops.rank_inlink_correlation(ranks_of(spark, data_dir), edges_of(spark, data_dir))
 
 
@@ -132,6 +142,7 @@ SELECT count(*) AS num_pages, corr(rank, in_links) AS pearson, corr(ar, al) AS s
 
 
 def rank_from_inlinks_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of saved rank on ln(1 + incoming link rows), with r2."""
     return ops.fit_rank_model(ranks_of(spark, data_dir), edges_of(spark, data_dir))
 
 
@@ -147,6 +158,7 @@ FROM f, m GROUP BY a, b
 
 
 def predict_missing_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted rank of unranked graph pages from the fitted line, floored at 1 - d."""
     return ops.predict_missing_ranks(ranks_of(spark, data_dir), edges_of(spark, data_dir))
 
 

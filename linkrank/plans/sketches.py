@@ -14,18 +14,22 @@ SAMPLED_TOP = 20
 
 
 def approx_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct pages, one pass (HyperLogLog++)."""
     return sketches.approx_vertex_count(edges_of(spark, data_dir))
 
 
 def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct links, one pass (HyperLogLog++)."""
     return sketches.approx_distinct_links(edges_of(spark, data_dir))
 
 
 def approx_feed_daily_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct links reported by the feed per arrival day."""
     return sketches.approx_daily_distinct_links(feed_of(spark, data_dir))
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 0.5, 0.9, 0.99 and 0.999 quantiles of the saved ranks."""
     return sketches.approx_rank_quantiles(ranks_of(spark, data_dir))
 
 
