@@ -16,11 +16,18 @@ oversized group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import FROM, TO, both_ends
 
+# Per-source values of at most this many hot sources are ever broadcast.
+MAX_HOT_SOURCES = 1_000_000
+# A source is never treated as hot below this out-degree.
+MIN_HOT_DEGREE = 100_000
+
 
 def normalize_edges(edges: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Keep the two endpoint columns as ``id_type`` ids and drop rows with a null end.
@@ -108,16 +115,62 @@ def page_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def edges_with_degree(edges: DataFrame) -> DataFrame:
+def hot_threshold(rows: int, hot_degree: int | None = None, max_hot_sources: int = MAX_HOT_SOURCES) -> int:
+    """Out-degree above which a source is *hot*.
+
+    At least ``rows / max_hot_sources``, so at most ``max_hot_sources``
+    sources can be hot whatever the data; ``hot_degree`` overrides it.
+    """
+    return hot_degree or max(MIN_HOT_DEGREE, math.ceil(rows / max_hot_sources))
+
+
+def hot_sources(
+    degrees: DataFrame, hot_degree: int | None = None, max_hot_sources: int = MAX_HOT_SOURCES
+) -> DataFrame | None:
+    """Sources (``from_page, num_links``) whose out-degree is above the hot threshold, or None.
+
+    Costs one aggregation over the degree table (one row per source); the
+    result is checked to hold at most ``max_hot_sources`` rows, so it may be
+    broadcast.
+    """
+    stats = degrees.agg(F.sum("num_links").alias("rows"), F.max("num_links").alias("top")).first()
+    threshold = hot_threshold(int(stats["rows"] or 0), hot_degree, max_hot_sources)
+    if int(stats["top"] or 0) <= threshold:
+        return None
+    hot = degrees.where(F.col("num_links") > threshold)
+    count = hot.count()
+    if count > max_hot_sources:
+        raise ValueError(f"{count} sources exceed out-degree {threshold}; raise hot_degree")
+    return hot
+
+
+def join_source_table(edges: DataFrame, per_source: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Inner join of edge rows with a table keyed by ``from_page``, safe against hot sources.
+
+    Rows of hot sources meet a broadcast of just those sources' rows of
+    ``per_source`` (bounded by the hot check) and stay where they are; the
+    remaining rows join by a shuffle in which no source has more than the
+    hot threshold of rows.
+    """
+    if hot is None:
+        return edges.join(per_source, FROM)
+    hot_ids = F.broadcast(hot.select(FROM))
+    hot_values = per_source.join(hot_ids, FROM, "left_semi")
+    hot_rows = edges.join(hot_ids, FROM, "left_semi").join(F.broadcast(hot_values), FROM)
+    cold_rows = edges.join(hot_ids, FROM, "left_anti").join(per_source, FROM)
+    return hot_rows.unionByName(cold_rows)
+
+
+def edges_with_degree(edges: DataFrame, hot_degree: int | None = None) -> DataFrame:
     """Each edge row with ``num_links``, the out-link count of its source.
 
-    The degree table is joined on ``from_page``; a source with a huge
-    out-degree makes one skewed join partition, which adaptive execution's
-    skew-join handling splits at run time.
+    A link farm's rows are not gathered into one join task: sources above
+    the hot threshold get their degree through a bounded broadcast.
     """
     clean = normalize_edges(edges)
     degrees = clean.groupBy(FROM).agg(F.count(F.lit(1)).alias("num_links"))
-    return clean.join(degrees, FROM).select(FROM, TO, "num_links")
+    hot = hot_sources(degrees, hot_degree)
+    return join_source_table(clean, degrees, hot).select(FROM, TO, "num_links")
 
 
 def link_multiplicity(edges: DataFrame) -> DataFrame:

@@ -25,9 +25,16 @@ _LOCAL = "_local"
 
 
 def with_positions(
-    df: DataFrame, order: list[Column], name: str = "pos", num_partitions: int | None = None
+    df: DataFrame,
+    order: list[Column],
+    name: str = "pos",
+    num_partitions: int | None = None,
+    keep_partition: bool = False,
 ) -> DataFrame:
-    """``df`` plus a column ``name``: the 1-based position of each row in ``order``."""
+    """``df`` plus a column ``name``: the 1-based position of each row in ``order``.
+
+    With ``keep_partition`` the range partition of each row is kept as ``_part``.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,8 +60,10 @@ def with_positions(
         )
         .select(_PART, "_offset")
     )
+    extra = [F.col(_PART)] if keep_partition else []
     return tagged.join(F.broadcast(offsets), _PART).select(
         *[c for c in df.columns],
+        *extra,
         (F.col("_offset") + F.col(_LOCAL) + F.lit(1)).alias(name),
     )
 
@@ -66,9 +75,16 @@ def average_positions(
 
     Equal values share the mean of the positions they occupy, the tie rule of
     Spearman's rank correlation.  ``key`` must be unique; it only orders ties.
+
+    A value held by many rows spans several range partitions, so its span is
+    first taken per (partition, value), then per value (at most one row per
+    partition), and joined back on (partition, value): no task ever holds
+    more than one range partition's rows of a value.
     """
-    placed = with_positions(df, [F.col(value).asc(), F.col(key).asc()], "_pos")
-    spans = placed.groupBy(value).agg(
-        ((F.min("_pos") + F.max("_pos")) / F.lit(2.0)).alias(name)
+    placed = with_positions(
+        df, [F.col(value).asc(), F.col(key).asc()], "_pos", keep_partition=True
     )
-    return placed.drop("_pos").join(spans, value)
+    local = placed.groupBy(_PART, value).agg(F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
+    spans = local.groupBy(value).agg(((F.min("_lo") + F.max("_hi")) / F.lit(2.0)).alias(name))
+    keyed = local.select(_PART, value).join(spans, value)
+    return placed.join(keyed, [_PART, value]).drop(_PART, "_pos")

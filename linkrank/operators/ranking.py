@@ -34,7 +34,6 @@ executor's work be recomputed from the last round instead of from round 0.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -43,13 +42,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import DAMPING, FROM, ITERATIONS, TO, damped_rank
-from linkrank.operators.graph import endpoint_ids, normalize_edges
+from linkrank.operators.graph import (
+    MAX_HOT_SOURCES,
+    endpoint_ids,
+    hot_sources,
+    join_source_table,
+    normalize_edges,
+)
 from linkrank.session import ensure_checkpoint_dir
 
-# Ranks of at most this many hot sources are broadcast in each round.
-MAX_HOT_SOURCES = 1_000_000
-# A source is never treated as hot below this out-degree.
-MIN_HOT_DEGREE = 100_000
 # Rounds between checkpoints of the ranks.  Hot sources read the ranks twice
 # per round, so their plans are cut more often to keep plans small.
 CHECKPOINT_EVERY = 5
@@ -77,7 +78,6 @@ class RankGraph:
     hot_sources: DataFrame | None  # page_id of hot sources, at most max_hot_sources rows
     pages: DataFrame  # page_id of every vertex
     num_partitions: int
-    hot_degree: int
     _persisted: tuple = ()
 
     def release(self) -> None:
@@ -92,8 +92,15 @@ def prepare_graph(
     num_partitions: int | None = None,
     hot_degree: int | None = None,
     max_hot_sources: int = MAX_HOT_SOURCES,
+    out_degrees: DataFrame | None = None,
+    pages: DataFrame | None = None,
 ) -> RankGraph:
-    """Lay out ``edges`` (raw link rows; null ends are dropped) for ranking."""
+    """Lay out ``edges`` (raw link rows; null ends are dropped) for ranking.
+
+    ``out_degrees`` (``from_page, num_links``) and ``pages`` (``page_id``)
+    replace the degrees and page set derived from ``edges``, for ranking a
+    sample of a larger graph's links with that graph's true out-degrees.
+    """
     spark = edges.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = (
@@ -102,27 +109,19 @@ def prepare_graph(
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    degrees = weighted.groupBy(FROM).agg(F.sum("occurrences").alias("num_links"))
-    stats = degrees.agg(
-        F.sum("num_links").alias("rows"), F.max("num_links").alias("top")
-    ).first()
-    rows = int(stats["rows"] or 0)
-    top = int(stats["top"] or 0)
-    threshold = hot_degree or max(MIN_HOT_DEGREE, math.ceil(rows / max_hot_sources))
+    if out_degrees is None:
+        degrees = weighted.groupBy(FROM).agg(F.sum("occurrences").alias("num_links"))
+    else:
+        degrees = out_degrees.select(FROM, "num_links")
+    hot = hot_sources(degrees, hot_degree, max_hot_sources)
 
     persisted = [weighted]
-    hot_links = hot_sources = None
+    hot_links = hot_pages = None
     cold = weighted
-    if top > threshold:
-        hot = degrees.where(F.col("num_links") > threshold).persist(StorageLevel.MEMORY_AND_DISK)
-        n_hot = hot.count()
-        if n_hot > max_hot_sources:
-            raise ValueError(
-                f"{n_hot} sources exceed out-degree {threshold}; raise hot_degree "
-                f"or max_hot_sources ({max_hot_sources})"
-            )
+    if hot is not None:
+        hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(hot)
-        hot_sources = hot.select(F.col(FROM).alias("page_id"))
+        hot_pages = hot.select(F.col(FROM).alias("page_id"))
         hot_links = (
             weighted.join(F.broadcast(hot), FROM)
             .select(FROM, TO, "occurrences", "num_links")
@@ -132,18 +131,20 @@ def prepare_graph(
         cold = weighted.join(F.broadcast(hot.select(FROM)), FROM, "left_anti")
 
     # Co-locate each ordinary source's links; the out-degree is then a window
-    # over rows already in one partition (at most `threshold` rows per source).
+    # over rows already in one partition (no source above the hot threshold).
     by_source = Window.partitionBy(FROM)
-    links = (
-        cold.repartition(n, FROM)
-        .withColumn("num_links", F.sum("occurrences").over(by_source))
-        .select(FROM, TO, "occurrences", "num_links")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    placed = cold.repartition(n, FROM)
+    if out_degrees is None:
+        placed = placed.withColumn("num_links", F.sum("occurrences").over(by_source))
+    else:
+        placed = placed.join(degrees, FROM)
+    links = placed.select(FROM, TO, "occurrences", "num_links").persist(StorageLevel.MEMORY_AND_DISK)
     # Filled by the first round that reads them.
-    pages = endpoint_ids(weighted).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    if pages is None:
+        pages = endpoint_ids(weighted).distinct()
+    pages = pages.select("page_id").persist(StorageLevel.MEMORY_AND_DISK)
     persisted.extend([links, pages])
-    return RankGraph(links, hot_links, hot_sources, pages, n, threshold, tuple(persisted))
+    return RankGraph(links, hot_links, hot_pages, pages, n, tuple(persisted))
 
 
 def initial_ranks(pages: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -336,24 +337,25 @@ def rank_convergence(
     return changes
 
 
-def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def contributions(edges: DataFrame, ranks: DataFrame, hot_degree: int | None = None) -> DataFrame:
     """``page_id, contribution`` per edge row whose source has a rank: rank(u) / out(u).
 
-    One output row per edge row (repeats keep their multiplicity).
+    One output row per edge row (repeats keep their multiplicity).  Degree
+    and rank meet per source first (one row per source), then join the edge
+    rows once, with hot sources served from a bounded broadcast.
     """
     clean = normalize_edges(edges)
     degrees = clean.groupBy(FROM).agg(F.count(F.lit(1)).alias("num_links"))
-    r = ranks.select(F.col("page_id").alias(FROM), "rank")
-    return (
-        clean.join(degrees, FROM)
-        .join(r, FROM)
-        .select(F.col(TO).alias("page_id"), (F.col("rank") / F.col("num_links")).alias("contribution"))
+    per_source = degrees.join(ranks.select(F.col("page_id").alias(FROM), "rank"), FROM)
+    hot = hot_sources(degrees, hot_degree)
+    return join_source_table(clean, per_source, hot).select(
+        F.col(TO).alias("page_id"), (F.col("rank") / F.col("num_links")).alias("contribution")
     )
 
 
-def inflow(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def inflow(edges: DataFrame, ranks: DataFrame, hot_degree: int | None = None) -> DataFrame:
     """``page_id, total_contribution``: rank received by each page in one round."""
-    return contributions(edges, ranks).groupBy("page_id").agg(
+    return contributions(edges, ranks, hot_degree).groupBy("page_id").agg(
         F.sum("contribution").alias("total_contribution")
     )
 

@@ -16,13 +16,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import DAMPING, FROM, ITERATIONS, TO, both_ends, utc_day
 from linkrank.operators.graph import endpoint_ids, normalize_edges
-from linkrank.operators.ranking import RankGraph, run_rounds
+from linkrank.operators.ranking import prepare_graph, run_rounds
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -125,20 +124,11 @@ def approx_pagerank_sampled(
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clean = normalize_edges(edges)
     degrees = clean.groupBy(FROM).agg(F.count(F.lit(1)).alias("num_links"))
-    links = (
-        sample_links(edges, fraction, seed)
-        .groupBy(FROM, TO)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .join(degrees, FROM)
-        .repartition(n, FROM)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    graph = prepare_graph(
+        sample_links(edges, fraction, seed), out_degrees=degrees, pages=endpoint_ids(clean).distinct()
     )
-    pages = endpoint_ids(clean).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    graph = RankGraph(links, None, None, pages, n, 0, (links, pages))
     try:
         ranks = run_rounds(graph, num_iterations, damping, inflow_scale=1.0 / fraction)
     finally:

@@ -145,3 +145,16 @@ def test_plan_size_does_not_grow_with_rounds(spark, capsys):
         assert len(plan2.splitlines()) == len(plan3.splitlines())
     finally:
         graph.release()
+
+
+def test_hot_source_joins_match_plain_joins(spark):
+    from linkrank.operators import contributions, edges_with_degree
+
+    # made-up graph: source 0 holds a third of all link rows
+    pairs = [(0, i) for i in range(1, 301)] + [(i, i % 50) for i in range(1, 601)] + [(None, 3)]
+    edges = edges_df(spark, pairs)
+    ranks = spark.createDataFrame([(i, 1.0 + i / 7) for i in range(0, 400, 2)], "page_id BIGINT, rank DOUBLE")
+    for fn, args in ((edges_with_degree, ()), (contributions, (ranks,))):
+        plain = sorted(tuple(r) for r in fn(edges, *args).collect())
+        split = sorted(tuple(r) for r in fn(edges, *args, hot_degree=10).collect())
+        assert plain == split and len(plain) > 0
