@@ -27,9 +27,10 @@ How the work is laid out
   so at most ``max_hot_sources`` ranks are broadcast, whatever the data.
 
 Each round is one shuffle of partial sums by destination (map-side combined,
-which absorbs very popular destinations), and its result is checkpointed to
-the shared checkpoint folder, which cuts the lineage and lets a lost
-executor's work be recomputed from the last round instead of from round 0.
+which absorbs very popular destinations).  Every few rounds, and after the
+last, the ranks are checkpointed to the shared checkpoint folder, which cuts
+the lineage and lets a lost executor's work be recomputed from the last
+checkpoint instead of from round 0.
 """
 
 from __future__ import annotations
