@@ -56,6 +56,7 @@ from linkrank.operators.reports import (
     rank_coverage_gaps,
     rank_deciles,
     rank_delta,
+    rank_movers,
     rank_share_top,
     rank_summary,
     rank_vs_inlinks,

@@ -163,3 +163,16 @@ def rank_delta(new_ranks: DataFrame, old_ranks: DataFrame) -> DataFrame:
     return old.join(new, "page_id", "full_outer").select(
         "page_id", "old_rank", "new_rank", (F.col("new_rank") - F.col("old_rank")).alias("change")
     )
+
+
+def rank_movers(delta: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` pages whose rank changed most in either direction (pages in both tables).
+
+    Ordered by absolute change descending, then page id; a bounded top-k.
+    """
+    return (
+        delta.where(F.col("change").isNotNull())
+        .select("page_id", "old_rank", "new_rank", "change")
+        .orderBy(F.abs(F.col("change")).desc(), F.col("page_id").asc())
+        .limit(k)
+    )

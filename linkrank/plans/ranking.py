@@ -199,3 +199,19 @@ def rank_convergence_sql(rounds: int = ITERATIONS, damping: float = DAMPING) ->
 
 
 RANK_CONVERGENCE_SQL = rank_convergence_sql()
+
+
+def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 pages whose fresh rank moved most from their saved rank, either way."""
+    fresh = ops.pagerank(edges_of(spark, data_dir), ITERATIONS, DAMPING)
+    return ops.rank_movers(ops.rank_delta(fresh, ranks_of(spark, data_dir)))
+
+
+RANK_MOVERS_SQL = (
+    PAGERANK_SQL.rsplit("\nSELECT", 1)[0]
+    + """
+SELECT n.page_id, o.rank AS old_rank, n.rank AS new_rank, n.rank - o.rank AS change
+FROM r10 n JOIN saved_ranks o ON n.page_id = o.page_id
+ORDER BY abs(n.rank - o.rank) DESC, n.page_id LIMIT 20
+"""
+)

@@ -49,3 +49,17 @@ def test_matches_sql(spark, job, sql, ordered, scale):
     folder = data_dir(scale)
     got = [tuple(r) for r in job(spark, folder).collect()]
     assert_same_rows(got, duck_rows(folder, sql), ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rank_movers_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    got = [tuple(r) for r in ranking.rank_movers(spark, folder).collect()]
+    assert_same_rows(got, duck_rows(folder, ranking.RANK_MOVERS_SQL), ordered=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rank_convergence_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    got = [tuple(r) for r in ranking.rank_convergence(spark, folder).collect()]
+    assert_same_rows(got, duck_rows(folder, ranking.RANK_CONVERGENCE_SQL), rel=1e-6)
