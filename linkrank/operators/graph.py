@@ -86,15 +86,6 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def in_links_from_sources(edges: DataFrame) -> DataFrame:
-    """``page_id, in_links`` counting rows with a non-null source into each page.
-
-    Only ``to_page`` must be equal to the page, so this is the same count as
-    ``in_degrees``; it exists to keep report definitions readable.
-    """
-    return in_degrees(edges)
-
-
 def page_degrees(edges: DataFrame) -> DataFrame:
     """``page_id, in_links, out_links`` for every page, zeros included.
 
