@@ -15,12 +15,16 @@ How the work is laid out
 ------------------------
 ``prepare_graph`` runs once per graph:
 
-* repeated rows collapse into one weighted link ``(from, to, occurrences)``;
-* each link carries its source's out-degree, so no round joins degrees again;
-* links of ordinary sources are hash-partitioned by ``from_page`` into the
-  session's shuffle-partition count and persisted.  The ranks produced by a
-  round come out of the aggregation hash-partitioned by ``page_id`` into the
-  same count, so the next round joins links and ranks without moving links;
+* out-degrees come from one aggregation (combined map-side), which also
+  finds the hot sources;
+* the link rows of ordinary sources are hash-partitioned by ``from_page``
+  into the session's shuffle-partition count (the only shuffle of the link
+  rows), repeated rows collapse into one weighted link ``(from, to,
+  occurrences)`` inside each partition, and each link carries its source's
+  out-degree, so no round joins degrees again.  The result is persisted.
+  The ranks produced by a round come out of the aggregation hash-partitioned
+  by ``page_id`` into the same count, so the next round joins links and
+  ranks without moving links;
 * links of *hot* sources (out-degree above a threshold, e.g. link farms) are
   kept spread by (from, to) instead, and join the ranks of hot sources
   through a broadcast.  The threshold is at least ``rows / max_hot_sources``,
@@ -104,37 +108,44 @@ def prepare_graph(
     """
     spark = edges.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weighted = (
-        normalize_edges(edges)
-        .groupBy(FROM, TO)
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    clean = normalize_edges(edges)
     if out_degrees is None:
-        degrees = weighted.groupBy(FROM).agg(F.sum("occurrences").alias("num_links"))
+        degrees = clean.groupBy(FROM).agg(F.count(F.lit(1)).alias("num_links"))
     else:
         degrees = out_degrees.select(FROM, "num_links")
+    # One row per source; read by the hot check and, for given degrees, the join.
+    degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
     hot = hot_sources(degrees, hot_degree, max_hot_sources)
 
-    persisted = [weighted]
+    persisted = [degrees]
     hot_links = hot_pages = None
-    cold = weighted
+    cold = clean
     if hot is not None:
         hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(hot)
+        hot_ids = F.broadcast(hot.select(FROM))
         hot_pages = hot.select(F.col(FROM).alias("page_id"))
+        # A hot source's rows are spread by (from, to) when repeats collapse.
         hot_links = (
-            weighted.join(F.broadcast(hot), FROM)
+            clean.join(hot_ids, FROM, "left_semi")
+            .groupBy(FROM, TO)
+            .agg(F.count(F.lit(1)).alias("occurrences"))
+            .join(F.broadcast(hot), FROM)
             .select(FROM, TO, "occurrences", "num_links")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         persisted.append(hot_links)
-        cold = weighted.join(F.broadcast(hot.select(FROM)), FROM, "left_anti")
+        cold = clean.join(hot_ids, FROM, "left_anti")
 
-    # Co-locate each ordinary source's links; the out-degree is then a window
-    # over rows already in one partition (no source above the hot threshold).
+    # The one shuffle of the link rows: co-locate each ordinary source's rows
+    # (none above the hot threshold), then collapse repeats and attach the
+    # out-degree inside each partition, without another exchange.
     by_source = Window.partitionBy(FROM)
-    placed = cold.repartition(n, FROM)
+    placed = (
+        cold.repartition(n, FROM)
+        .groupBy(FROM, TO)
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
     if out_degrees is None:
         placed = placed.withColumn("num_links", F.sum("occurrences").over(by_source))
     else:
@@ -142,7 +153,7 @@ def prepare_graph(
     links = placed.select(FROM, TO, "occurrences", "num_links").persist(StorageLevel.MEMORY_AND_DISK)
     # Filled by the first round that reads them.
     if pages is None:
-        pages = endpoint_ids(weighted).distinct()
+        pages = endpoint_ids(clean).distinct()
     pages = pages.select("page_id").persist(StorageLevel.MEMORY_AND_DISK)
     persisted.extend([links, pages])
     return RankGraph(links, hot_links, hot_pages, pages, n, tuple(persisted))
