@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,12 @@ def distributed_ranking_job(
     ``batch_size`` rows, the final partial one included, and the read-back
     count must equal the rows written and the page count.
     """
-    edges = src.read_edges_ranged(spark, source, num_slices)
-    ranks, trace = ops.rank_mass_trace(edges, num_iterations, damping, every=TRACE_EVERY)
+    # Kept for the layout's passes so each range is fetched from the source once.
+    edges = src.read_edges_ranged(spark, source, num_slices).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranks, trace = ops.rank_mass_trace(edges, num_iterations, damping, every=TRACE_EVERY)
+    finally:
+        edges.unpersist()
     written = src.write_ranks(ranks, target, batch_size=batch_size, sources=(source,))
     num_pages = ranks.count()
     _check_page_count(written, num_pages)
