@@ -32,6 +32,7 @@ from linkrank.sources.tables import FEED_SCHEMA
 
 REPLAY_HORIZON = "1 day"
 LATENESS_LIMIT_SECONDS = 6 * 3600
+SKEW_ALLOWANCE_SECONDS = 3600
 WINDOW = "1 hour"
 BATCH_COLUMN = "batch_id"
 
@@ -226,17 +227,22 @@ def count_hourly_links(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     limit_seconds: int = LATENESS_LIMIT_SECONDS,
+    skew_allowance_seconds: int = SKEW_ALLOWANCE_SECONDS,
 ):
     """Stream final hourly counts into ``table`` (append mode, file sink).
 
     Rows seen more than ``limit_seconds`` before they arrived are dropped.
-    The event-time watermark trails the newest ``seen_at`` by the same
-    limit; replays are removed under it (a replay has the same ``seen_at``
-    as its original), and an hour is written once, when the watermark has
-    passed its end.
+    The event-time watermark trails the newest ``seen_at`` by that limit
+    plus ``skew_allowance_seconds``: rows arrive in ``received_at`` order, so
+    a row the lateness rule keeps can only fall behind the watermark if some
+    earlier row was seen more than the allowance after it arrived (a clock
+    skew).  Replays are removed under the watermark (a replay has the same
+    ``seen_at`` as its original), and an hour is written once, when the
+    watermark has passed its end.
     """
+    delay = f"{limit_seconds + skew_allowance_seconds} seconds"
     rows = on_time_observations(feed_stream(spark, source, max_files_per_trigger), limit_seconds)
-    obs = rows.withWatermark("seen_at", f"{limit_seconds} seconds").dropDuplicates(["feed_id", "seen_at"])
+    obs = rows.withWatermark("seen_at", delay).dropDuplicates(["feed_id", "seen_at"])
     counts = hourly_link_counts(obs)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", table)
     return _run(writer, checkpoint, available_now)

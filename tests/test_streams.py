@@ -84,3 +84,25 @@ def test_hourly_counts_drop_late_rows(spark, scratch):
     assert rows == {at(0): (3, 2), at(60): (1, 1), at(120): (1, 1)}
     with pytest.raises(Exception):
         fs.read_latest(spark, os.path.join(scratch, "missing"), ["page_id"]).collect()
+
+
+def test_clock_skew_does_not_drop_rows_the_rule_keeps(spark, scratch):
+    # made-up feed: a row seen 50 minutes after it arrived, an on-time row, then a row
+    # 5.5 hours late (kept by the rule), then a much later row that closes the hours
+    files = [
+        [(1, 1, 2, at(470), at(420))],
+        [(2, 7, 8, at(425), at(426))],
+        [(3, 3, 4, at(430 - 330), at(430))],
+        [(4, 5, 6, at(2000), at(2000))],
+    ]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate(files):
+        staging = os.path.join(scratch, f"staging-{i}")
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(staging)
+        written = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(staging, written), os.path.join(landing, f"part-{i:03d}.parquet"))
+    table = os.path.join(scratch, "hourly")
+    fs.count_hourly_links(spark, landing, table, os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
+    emitted = {r["window_start"]: r["observations"] for r in spark.read.parquet(table).collect()}
+    assert emitted.get(at(60)) == 1
