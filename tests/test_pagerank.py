@@ -158,3 +158,13 @@ def test_hot_source_joins_match_plain_joins(spark):
         plain = sorted(tuple(r) for r in fn(edges, *args).collect())
         split = sorted(tuple(r) for r in fn(edges, *args, hot_degree=10).collect())
         assert plain == split and len(plain) > 0
+
+
+def test_mass_trace_same_with_and_without_hot_sources(spark):
+    pairs = [(0, i) for i in range(1, 40)] + [(i, (i * 3) % 40) for i in range(1, 40)] + [(39, 41)]
+    edges = edges_df(spark, pairs)
+    _, plain = rank_mass_trace(edges, 10, 0.85)
+    _, split = rank_mass_trace(edges, 10, 0.85, hot_degree=5)
+    assert [t for t, _, _ in plain] == [t for t, _, _ in split] == [2, 4, 6, 8, 10]
+    for (_, a, n), (_, b, m) in zip(plain, split):
+        assert a == pytest.approx(b, rel=1e-12) and n == m
