@@ -127,7 +127,11 @@ def rank_vs_inlinks(ranks: DataFrame, edges: DataFrame, k: int = TOP_K) -> DataF
     )
     return (
         top.join(F.broadcast(counted), "page_id", "left")
-        .select("page_id", "rank", F.coalesce("incoming_links", F.lit(0)).cast("bigint").alias("incoming_links"))
+        .select(
+            "page_id",
+            "rank",
+            F.coalesce("incoming_links", F.lit(0)).cast("bigint").alias("incoming_links"),
+        )
         .orderBy(*by_rank())
     )
 

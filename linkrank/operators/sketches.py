@@ -58,9 +58,12 @@ def approx_rank_quantiles(
     """``quantile, rank_at`` for each probability, from one mergeable summary."""
     probs = [float(p) for p in probabilities]
     values = ranks.agg(F.percentile_approx("rank", probs, accuracy).alias("v"))
-    return values.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("quantile"), F.col("v").alias("rank_at"))).alias("z")
-    ).select(F.col("z.quantile").alias("quantile"), F.col("z.rank_at").alias("rank_at"))
+    pairs = F.arrays_zip(
+        F.array(*[F.lit(p) for p in probs]).alias("quantile"), F.col("v").alias("rank_at")
+    )
+    return values.select(F.explode(pairs).alias("z")).select(
+        F.col("z.quantile").alias("quantile"), F.col("z.rank_at").alias("rank_at")
+    )
 
 
 def _misra_gries(counters: int):

@@ -133,7 +133,10 @@ def inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.inflow(edges_of(spark, data_dir), ranks_of(spark, data_dir))
 
 
-INFLOW_SQL = f"SELECT page_id, sum(contribution) AS total_contribution FROM ({CONTRIBUTIONS_SQL}) GROUP BY page_id"
+INFLOW_SQL = (
+    "SELECT page_id, sum(contribution) AS total_contribution "
+    f"FROM ({CONTRIBUTIONS_SQL}) GROUP BY page_id"
+)
 
 
 def rank_mass_trace(spark: SparkSession, data_dir: str) -> DataFrame:

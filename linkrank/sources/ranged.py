@@ -138,5 +138,10 @@ def source_slices(spark: SparkSession, edges: DataFrame, num_slices: int | None
     )
     return (
         bounds.join(F.broadcast(counts), "slice_no", "left")
-        .select("slice_no", "start_page", "end_page", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+        .select(
+            "slice_no",
+            "start_page",
+            "end_page",
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        )
     )

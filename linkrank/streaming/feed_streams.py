@@ -200,7 +200,8 @@ def track_link_state(
 def on_time_observations(feed: DataFrame, limit_seconds: int = LATENESS_LIMIT_SECONDS) -> DataFrame:
     """Usable observations that arrived at most ``limit_seconds`` after they were seen."""
     delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("seen_at"))
-    return feed.where(both_ends() & F.col("seen_at").isNotNull() & (delay <= F.lit(limit_seconds * 1_000_000)))
+    on_time = delay <= F.lit(limit_seconds * 1_000_000)
+    return feed.where(both_ends() & F.col("seen_at").isNotNull() & on_time)
 
 
 def hourly_link_counts(observations: DataFrame, lateness: str | None = None) -> DataFrame:
