@@ -130,13 +130,17 @@ def fit_on_tables(documents: DataFrame, labels: DataFrame) -> QualityModel:
     )
 
 
-def keep_good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def keep_good_documents(
+    documents: DataFrame, labels: DataFrame, labelled: DataFrame | None = None, threshold: float = 0.5
+) -> DataFrame:
     """The rows of ``documents`` whose text scores at least ``threshold``, unchanged.
 
+    The model learns from the texts of ``labelled``, or of ``documents`` themselves.
     All columns pass through, whatever their names.  Null and empty texts score
     as the calibration's intercept says.
     """
-    return documents.where(quality_score("text", fit_on_tables(documents, labels)) >= threshold)
+    model = fit_on_tables(documents if labelled is None else labelled, labels)
+    return documents.where(quality_score("text", model) >= threshold)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
