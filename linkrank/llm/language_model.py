@@ -7,9 +7,15 @@ mixer combines them with weights from a gate that knows how much the longest con
 have seen, and a last table refines the mixed probability by how such predictions
 turned out.  Mixer and refinement learn online, word by word in small batches.
 
-Since no context reaches beyond a word, all that the model learns from a corpus
-follows from its word counts: every occurrence in every training document counts, but
-each distinct word is learnt, and later scored, only once per task.
+Since no such context reaches beyond a word, all that these predictors learn from a
+corpus follows from its word counts: every occurrence in every training document counts,
+but each distinct word is learnt, and later scored, only once per task.
+
+Before a word is spelt, one more bit says whether it is the word that the words before
+it foretell.  Hashed tables of all training texts remember which word followed the last
+three words, and which the last one.  How far they are trusted depends on how often they
+were right, for the text at hand and on training texts kept out of the tables.  So copies
+and quotations of known passages cost few bits.
 
 The plain baseline beside it is a unigram model of the words with add-one smoothing.
 """
@@ -33,12 +39,22 @@ from linkrank.sources.tables import read_table
 ORDERS = (0, 4, 3, 2, 1)
 TABLE_BITS = 21
 GATES, LEVELS = 64, 33
-WORDS_PER_TASK = 1_000_000
+WORDS_PER_TASK = 250_000
+SLICE = 1 << 17
 BATCH_WORDS = 20_000
 # The commonest words go to every task with their counts; all others are joined.
 COMMON_WORDS = 500_000
 WORDS_KEPT = 500_000
 WORD_END, TEXT_END = b" ", b"\n"
+# Preceding words of each context that foretells a word, and the bits of its table's rows.
+PAST = ((3, 22), (1, 18))
+# A row holds 6 bits of confidence above 26 bits of the foretold word's hash.
+SURE, WORD_BITS = 63, 26
+SURENESS = np.array([0, 1, 2, 5, 17])
+TRUST_LEVELS = len(SURENESS) ** 2 * 4
+# One training document of so many is kept out of these tables to see how far to trust them.
+KEPT_OUT = 8
+DOCS_AT_ONCE = 500
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -131,23 +147,33 @@ def _squash(logit: np.ndarray) -> np.ndarray:
 
 
 def fit_mixer(words: list[bytes], times: np.ndarray, counts: np.ndarray, seed: int = 5):
-    """Weights and refining counts learnt online from ``words``, each seen as if met anew."""
-    weights = np.full((GATES, len(ORDERS) + 1), 0.25)
+    """Weights and refining counts learnt online from ``words``, each seen as if met anew.
+
+    Each gate keeps the curvature of its errors so far, so its weights settle in one pass.
+    """
+    size = len(ORDERS) + 1
+    weights = np.full((GATES, size), 0.25)
+    curve = np.tile(np.eye(size), (GATES, 1, 1))
     refined = np.zeros((GATES, LEVELS, 2))
     order = np.random.default_rng(seed).permutation(len(words))
-    size = min(BATCH_WORDS // 10, max(1, len(words) // 20))
-    for begin in range(0, len(order), size):
-        batch = order[begin : begin + size]
+    step = min(BATCH_WORDS // 10, max(1, len(words) // 20))
+    for begin in range(0, len(order), step):
+        batch = order[begin : begin + step]
         spelling = Spelling.of([words[n] for n in batch])
         weight = times[batch][spelling.word].astype(np.float64)
         for bit, rows in spelling.steps():
             x, gate = _inputs(rows, bit, counts, 1)
             logit = (x * weights[gate]).sum(axis=1)
-            error = weight * (bit - _squash(logit))
-            total = np.bincount(gate, weight, GATES) + 1e-9
-            for n in range(x.shape[1]):
-                weights[:, n] += 0.02 * np.bincount(gate, error * x[:, n], GATES) / total
+            chance = _squash(logit)
             np.add.at(refined, (gate, _level(logit), bit), weight)
+            error, bend = weight * (bit - chance), weight * chance * (1 - chance)
+            gradient = np.stack([np.bincount(gate, error * x[:, n], GATES) for n in range(size)], axis=1)
+            for n in range(size):
+                for m in range(n, size):
+                    added = np.bincount(gate, bend * x[:, n] * x[:, m], GATES)
+                    curve[:, n, m] += added
+                    curve[:, m, n] = curve[:, n, m]
+            weights += np.linalg.solve(curve, gradient[:, :, None])[:, :, 0]
     return weights, refined
 
 
@@ -191,11 +217,35 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
 
 
+def _gathered(tables: DataFrame, size: int, combine: np.ufunc) -> np.ndarray:
+    """One array of ``size`` numbers made of the partial ones that tasks yield as ``at, part``."""
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, part in zip(batch.column("at").to_pylist(), batch.column("part")):
+                part = np.frombuffer(part.as_py(), np.uint32)
+                joined[at] = combine(joined[at], part) if at in joined else part
+        for at, part in joined.items():
+            yield pa.RecordBatch.from_pydict({"at": pa.array([at]), "part": pa.array([part.tobytes()], pa.binary())})
+
+    whole = np.zeros(size, np.uint32)
+    for row in tables.repartition(8, "at").mapInArrow(join_parts, "at bigint, part binary").toLocalIterator():
+        part = np.frombuffer(row["part"], np.uint32)
+        whole[row["at"] : row["at"] + len(part)] = part
+    return whole
+
+
+def _slices(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(table), SLICE):
+        part = table[at : at + SLICE]
+        if part.any():
+            yield pa.RecordBatch.from_pydict({"at": pa.array([at]), "part": pa.array([part.tobytes()], pa.binary())})
+
+
 def fit_language_model(counted: DataFrame, distinct: int) -> MixingModel:
     """Model of all ``distinct`` words of ``counted``; tasks build partial tables that are added up."""
-    parts = max(1, -(-distinct // WORDS_PER_TASK))
     shape = (len(ORDERS), 1 << TABLE_BITS, 2)
-    slices = 1 << 17
 
     def partial_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.uint32)
@@ -204,25 +254,11 @@ def fit_language_model(counted: DataFrame, distinct: int) -> MixingModel:
             for begin in range(0, len(times), BATCH_WORDS):
                 words = batch.column("word").slice(begin, BATCH_WORDS).to_pylist()
                 _count_bits(words, times[begin : begin + BATCH_WORDS].astype(np.uint32), counts)
-        flat = counts.reshape(-1)
-        for at in range(0, len(flat), slices):
-            yield pa.RecordBatch.from_pydict({"at": pa.array([at]), "part": pa.array([flat[at : at + slices].tobytes()], pa.binary())})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, part in zip(batch.column("at").to_pylist(), batch.column("part")):
-                part = np.frombuffer(part.as_py(), np.uint32)
-                sums[at] = sums[at] + part if at in sums else part
-        for at, part in sums.items():
-            yield pa.RecordBatch.from_pydict({"at": pa.array([at]), "part": pa.array([part.tobytes()], pa.binary())})
+        yield from _slices(counts.reshape(-1))
 
-    spread = counted.repartition(parts, "word")
-    tables = spread.mapInArrow(partial_tables, "at bigint, part binary").repartition(8, "at")
-    flat = np.zeros(np.prod(shape), np.uint32)
-    for row in tables.mapInArrow(add_up, "at bigint, part binary").toLocalIterator():
-        flat[row["at"] : row["at"] + slices] = np.frombuffer(row["part"], np.uint32)
-    counts = flat.reshape(shape)
+    spread = counted.repartition(max(1, -(-distinct // WORDS_PER_TASK)), "word")
+    tables = spread.mapInArrow(partial_tables, "at bigint, part binary")
+    counts = _gathered(tables, int(np.prod(shape)), np.add).reshape(shape)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, times = [], []
@@ -243,49 +279,158 @@ def fit_language_model(counted: DataFrame, distinct: int) -> MixingModel:
     return MixingModel(counts, weights / total if total else weights + 0.25, refined)
 
 
+class Lexicon:
+    """Numbers of the words met in a task, with each one's hash and whatever ``describe`` adds.
+
+    It starts afresh when it holds ``WORDS_KEPT`` words.
+    """
+
+    def __init__(self, describe=None):
+        self.describe, self.number = describe, {}
+        self.hashes, self.more = np.zeros(0, np.uint64), None
+
+    def read(self, texts: list[str | None]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
+        """Tokens of each text, and for all tokens in a row their word numbers and places in the text."""
+        import xxhash
+
+        split = [tokens(t) for t in texts]
+        flat = [w for words in split for w in words]
+        if len(self.number) > WORDS_KEPT:
+            self.__init__(self.describe)
+        new = [w for w in dict.fromkeys(flat) if w not in self.number]
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new))
+        self.hashes = np.concatenate([self.hashes, hashes])
+        if self.describe:
+            more = self.describe(new)
+            self.more = more if self.more is None else np.concatenate([self.more, more], axis=1)
+        sizes = np.array([len(words) for words in split])
+        place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return split, np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat)), place
+
+
+def past_rows(hashes: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """For each context of ``PAST``, the table row of every token; tables lie end to end."""
+    out, offset = [], 0
+    for words, bits in PAST:
+        mixed = np.full(len(hashes), words, np.uint64)
+        for back in range(1, words + 1):
+            before = np.zeros(len(hashes), np.uint64)
+            before[back:] = hashes[:-back]
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + np.where(place >= back, before, np.uint64(back))
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+        out.append((mixed >> np.uint64(64 - bits)).astype(np.int64) + offset)
+        offset += 1 << bits
+    return out
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.uint32)
+
+
+def remember_words(hashes: np.ndarray, place: np.ndarray, foretold: np.ndarray, sure: np.ndarray) -> None:
+    """Note in ``foretold`` which word follows each context; a word holds its row while it leads."""
+    word = _short(hashes)
+    for row in past_rows(hashes, place):
+        same = foretold[row] == word
+        np.add.at(sure, row[same], 1)
+        np.subtract.at(sure, row[~same], 1)
+        free = ~same & (sure[row] < 0)
+        row, follows = row[free], word[free]
+        foretold[row], sure[row] = follows, 0
+        np.add.at(sure, row[foretold[row] == follows], 1)
+
+
+def foretell(hashes: np.ndarray, place: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each token is the one foretold, and the trust level; level 0 is no foretelling."""
+    word = _short(hashes)
+    long, short = (table[row] for row in past_rows(hashes, place))
+    levels = [np.searchsorted(SURENESS, t >> WORD_BITS, side="right") - 1 for t in (long, short)]
+    mask = np.uint32((1 << WORD_BITS) - 1)
+    levels[1] = np.where((levels[0] > 0) & ((long ^ short) & mask != 0), 0, levels[1])
+    hit = (np.where(levels[0] > 0, long, short) & mask) == word
+    known = (levels[0] > 0) | (levels[1] > 0)
+    hit &= known
+    right = np.zeros(len(hit), np.int64)
+    for back in (1, 2):
+        right[back:] += back * (hit[:-back] & (place[back:] >= back))
+    return hit, np.where(known, (levels[0] * len(SURENESS) + levels[1]) * 4 + right, 0)
+
+
+def learn_sequences(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Table of the words that contexts foretell, and per trust level how often they are right."""
+    kept_out = F.pmod(F.xxhash64("doc_id"), F.lit(KEPT_OUT)) == 0
+    size = sum(1 << bits for _, bits in PAST)
+
+    def remember(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, foretold, sure = Lexicon(), np.zeros(size, np.uint32), np.full(size, -1, np.int32)
+        for batch in batches:
+            for begin in range(0, len(batch), DOCS_AT_ONCE):
+                _, numbers, place = lexicon.read(batch.column("text").slice(begin, DOCS_AT_ONCE).to_pylist())
+                remember_words(lexicon.hashes[numbers], place, foretold, sure)
+        # The surer of two tasks' words wins, whatever order they come in.
+        yield from _slices(np.clip(sure, 0, SURE).astype(np.uint32) << np.uint32(WORD_BITS) | np.where(sure > 0, foretold, 0).astype(np.uint32))
+
+    told = training.where(~kept_out).select("text").mapInArrow(remember, "at bigint, part binary")
+    table = _gathered(told, size, np.maximum)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, seen, right = Lexicon(), np.zeros(TRUST_LEVELS, np.int64), np.zeros(TRUST_LEVELS, np.int64)
+        for batch in batches:
+            for begin in range(0, len(batch), DOCS_AT_ONCE):
+                _, numbers, place = lexicon.read(batch.column("text").slice(begin, DOCS_AT_ONCE).to_pylist())
+                hit, level = foretell(lexicon.hashes[numbers], place, table)
+                seen += np.bincount(level, minlength=TRUST_LEVELS)
+                right += np.bincount(level[hit], minlength=TRUST_LEVELS)
+        yield pa.RecordBatch.from_pydict({"level": np.arange(TRUST_LEVELS), "seen": seen, "right": right})
+
+    judged = training.where(kept_out).select("text").mapInArrow(judge, "level bigint, seen bigint, right bigint")
+    trust = np.full(TRUST_LEVELS, 0.1)
+    for row in judged.groupBy("level").agg(F.sum("seen").alias("seen"), F.sum("right").alias("right")).collect():
+        trust[row["level"]] = (row["right"] + 0.1) / (row["seen"] + 1)
+    trust[0] = 0
+    return table, trust
+
+
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """Both models' log10 probability of every text of ``documents`` (``doc_id, text``).
 
-    Everything is learnt from all of ``training`` (``text``).  Returns ``doc_id,
+    Everything is learnt from all of ``training`` (``doc_id, text``).  Returns ``doc_id,
     n_tokens, n_known`` (tokens that occur in training), ``train_tokens, base_score,
     score, bits_per_byte``.  Null texts count as empty: one end of text.
     """
     counted = saved(count_words(training), "word-counts")
     total, distinct = counted.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     model = fit_language_model(counted, distinct)
+    table, trust = learn_sequences(training)
     common = counted.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toLocalIterator()
     times = {bytes(r["word"]): r["times"] for r in common}
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, float] = {}
+        lexicon = Lexicon(lambda words: np.stack([word_scores(words, model), np.array([times.get(w, 0) for w in words], float)]))
         for batch in batches:
-            for begin in range(0, len(batch), 500):
-                texts = [tokens(t.as_py()) for t in batch.column("text").slice(begin, 500)]
-                if len(known) > WORDS_KEPT:
-                    known = {}
-                new = list({w for words in texts for w in words if w not in known})
-                known.update(zip(new, word_scores(new, model).tolist()))
-                rows = []
-                for words in texts:
-                    counts = [times.get(w, 0) for w in words]
-                    found = np.array([c for c in counts if c], float)
-                    rows.append(
-                        {
-                            "n_tokens": len(words),
-                            "n_common": len(found),
-                            "common_score": float(np.log10(found + 1).sum()),
-                            "score": sum(map(known.__getitem__, words)),
-                            "n_bytes": sum(map(len, words)) + len(words) - 1,
-                            "rare": [w for w, c in zip(words, counts) if not c],
-                        }
-                    )
-                scored = pa.RecordBatch.from_pylist(rows, fields)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, 500), *scored.columns], ["doc_id", *fields.names])
-
-    fields = pa.schema(
-        [("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common_score", pa.float64()), ("score", pa.float64()), ("n_bytes", pa.int64()), ("rare", pa.list_(pa.binary()))]
-    )
+            for begin in range(0, len(batch), DOCS_AT_ONCE):
+                split, numbers, place = lexicon.read(batch.column("text").slice(begin, DOCS_AT_ONCE).to_pylist())
+                spelt, seen = lexicon.more[:, numbers]
+                hit, level = foretell(lexicon.hashes[numbers], place, table)
+                chance = trust[level]
+                found = np.log10(np.where(hit, chance, 0) + (1 - chance) * 10**spelt)
+                starts = np.flatnonzero(place == 0)
+                rows = {
+                    "n_tokens": np.diff(np.r_[starts, len(place)]),
+                    "n_common": np.add.reduceat((seen > 0).astype(np.int64), starts),
+                    "common_score": np.add.reduceat(np.where(seen > 0, np.log10(seen + 1), 0), starts),
+                    "score": np.add.reduceat(found, starts),
+                    "n_bytes": np.array([sum(map(len, words)) + len(words) - 1 for words in split]),
+                }
+                ends = np.cumsum(rows["n_tokens"] - rows["n_common"])
+                unseen = [w for words in split for w in words]
+                unseen = [unseen[n] for n in np.flatnonzero(seen == 0)]
+                rare = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(unseen, pa.binary()))
+                ids = batch.column("doc_id").slice(begin, DOCS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, rows.values()), rare], ["doc_id", *rows, "rare"])
+
     scored = documents.select("doc_id", "text").mapInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_common bigint, common_score double, score double, n_bytes bigint, rare array<binary>"
     )
