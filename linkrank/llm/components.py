@@ -1,10 +1,10 @@
 """Connected components of a graph of similar items, and joins with lists of ids.
 
-Components are found with DataFrame operations only: every node takes the smallest
-label among its neighbours, then the label of its label, until nothing changes.  The
-second step halves the distance to the smallest node, so long chains settle in a few
-rounds.  Each round is written to the shared folder, which cuts the lineage; nothing
-but a count reaches the driver.
+Components are found by distributed union-find, with DataFrame operations only: every
+node points to its smallest neighbour, pointers are doubled until they end at a root,
+and links between nodes of one root are dropped.  What is left is a much smaller graph
+of roots, which goes through the same steps until no link remains.  Each step is written
+to the shared folder, which cuts the lineage; only whether rows remain reaches the driver.
 """
 
 from __future__ import annotations
@@ -36,35 +36,49 @@ def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     return rows.join(ids, F.col("doc_id") == F.col("id_in_list"), how)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the files of a table that ``saved`` wrote and that nothing reads any more."""
+    jvm, hadoop = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(hadoop).delete(path, True)
+
+
+def relabelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """``rows`` with ``column`` replaced by its component in ``labels`` where it has one."""
+    names = rows.columns
+    component = labels.select(F.col("id").alias("label_id"), F.col("component").alias("label"))
+    rows = rows.join(component, F.col(column) == F.col("label_id"), "left")
+    return rows.withColumn(column, F.coalesce("label", column)).select(*names)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id, component`` of every id in ``links`` (``a, b``); the component is its smallest id.
 
-    Links count in both directions; repeated links and links to oneself are harmless.
+    Links count in both directions; repeated links are harmless, and ids that are only
+    linked to themselves are left out.
     """
-    both = saved(
-        links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-        .select("e.a", "e.b")
-        .distinct(),
-        "links",
-    )
-    labels = saved(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("a"), F.min("b")).alias("component")), "labels")
+    def between(edges: DataFrame) -> DataFrame:
+        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return saved(edges.where("a <> b").distinct(), "links")
+
+    edges, labels = between(links), None
     while True:
-        near = (
-            both.join(labels, F.col("b") == F.col("id"))
-            .groupBy("a")
-            .agg(F.min("component").alias("near"))
-        )
-        nearer = labels.join(near, F.col("id") == F.col("a")).select(
-            "id", F.col("component").alias("old"), F.least("component", "near").alias("component")
-        )
-        jump = labels.select(F.col("id").alias("via"), F.col("component").alias("beyond"))
-        # The label's own label is at most as large, so labels only ever shrink.
-        moved = saved(
-            nearer.join(jump, F.col("component") == F.col("via")).select(
-                "id", "old", F.least("component", "beyond").alias("component")
-            ),
-            "labels",
+        ends = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        parents = saved(
+            ends.groupBy(F.col("e.a").alias("id")).agg(F.least(F.col("e.a"), F.min("e.b")).alias("component")), "parents"
         )
-        labels = moved.select("id", "component")
-        if moved.where("old <> component").isEmpty():
+        while True:
+            above = parents.select(F.col("id").alias("via"), F.col("component").alias("beyond"))
+            moved = saved(parents.join(above, F.col("component") == F.col("via")).drop("via"), "parents")
+            if moved.where("component <> beyond").isEmpty():
+                break
+            parents = moved.select("id", F.col("beyond").alias("component"))
+        if labels is None:
+            labels = parents
+        else:
+            # Roots of earlier steps are nodes of this one; every node was in the first.
+            labels = saved(relabelled(labels, parents, "component"), "labels")
+        edges = between(relabelled(relabelled(edges, parents, "a"), parents, "b"))
+        if edges.isEmpty():
             return labels

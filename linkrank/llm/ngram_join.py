@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.components import connected_components, saved, with_ids
+from linkrank.llm.components import connected_components, discard, relabelled, saved, with_ids
 from linkrank.sources.tables import read_table
 
 WORDS = 4
@@ -157,7 +157,11 @@ def leading_grams(documents: DataFrame, counts: np.ndarray, words: int, threshol
 
 
 def decide_pairs(pairs: DataFrame, documents: DataFrame, words: int, threshold: int) -> DataFrame:
-    """The rows of ``pairs`` (``a, b``) whose full sets reach the threshold."""
+    """The rows of ``pairs`` (``a, b`` and more) whose full sets reach the threshold.
+
+    The sets of ``b`` are made where the texts are and travel to ``a`` once, so ``a`` had
+    better be the side with fewer documents.
+    """
 
     @F.arrow_udf("binary")
     def full_set(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -174,12 +178,17 @@ def decide_pairs(pairs: DataFrame, documents: DataFrame, words: int, threshold:
             out.append(100 * common >= threshold * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
-    # Rows that repeat an id hold the same document; one of them is enough.
-    texts = with_ids(documents.select("doc_id", "text"), ids)
-    sets = saved(texts.select("doc_id", full_set("text").alias("grams")), "pair-sets").dropDuplicates(["doc_id"])
-    left, right = sets.toDF("a", "grams_a"), sets.toDF("b", "grams_b")
-    return pairs.join(right, "b").join(left, "a").where(similar("grams_a", "grams_b")).select("a", "b")
+    texts = documents.select("doc_id", "text")
+    sets = []
+    for side in ("a", "b"):
+        ids = saved(pairs.select(side).distinct(), "pair-ids")
+        sets.append(saved(with_ids(texts, ids).select(F.col("doc_id").alias(side), full_set("text").alias(f"grams_{side}")), "pair-sets"))
+    found = saved(
+        pairs.join(sets[1], "b").join(sets[0], "a").where(similar("grams_a", "grams_b")).select(*pairs.columns), "similar-pairs"
+    )
+    for part in sets:
+        discard(part)
+    return found
 
 
 def similar_documents(documents: DataFrame, *, words: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:
@@ -191,13 +200,14 @@ def similar_documents(documents: DataFrame, *, words: int = WORDS, threshold: in
     """
     sets, counts = summarise_sets(documents, words)
     owners = saved(
-        sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("owner")), "set-owners"
+        sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("component_id")), "set-owners"
     )
-    leading = saved(leading_grams(documents, counts, words, threshold), "leading-grams")
+    # Of equal sets only the owner's is looked at.
+    distinct = with_ids(documents.select("doc_id", "text"), owners.select("component_id"))
+    leading = saved(leading_grams(distinct, counts, words, threshold), "leading-grams")
     shared = leading.groupBy("gram").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("gram")
-    meetings = saved(
-        leading.join(shared, "gram").join(owners.select(F.col("owner").alias("id")), "id", "left_semi"), "meetings"
-    )
+    meetings = saved(leading.join(shared, "gram").withColumn("component", F.col("id")), "meetings")
+    discard(leading)
 
     # The most two sets can share, given where they meet, against the least they must.
     reach = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
@@ -206,35 +216,42 @@ def similar_documents(documents: DataFrame, *, words: int = WORDS, threshold: in
         & (reach * (100 + threshold) >= (F.col("l.size") + F.col("r.size")) * threshold)
         & (F.col("l.component") != F.col("r.component"))
     )
-    links, labels = None, None
+    decided, merged = None, []
     for turn in range(LEADER_ROUNDS + 1):
-        rows = meetings.withColumn("component", F.col("id"))
-        if labels is not None:
-            rows = meetings.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rows = saved(rows.select("gram", "id", "size", "place", "component"), "labelled-meetings")
-        lead = F.min_by(F.struct("id", "size", "place", "component"), F.xxhash64("id", F.lit(turn)))
-        leaders = rows.groupBy("gram").agg(lead.alias("l")).select("gram", "l.*")
+        priority = F.xxhash64("id", F.lit(turn))
+        lead = F.min_by(F.struct("id", "size", "place", "component"), priority)
+        leaders = meetings.groupBy("gram").agg(lead.alias("l")).select("gram", "l.*")
         if turn < LEADER_ROUNDS:
             left = leaders
         else:
             # Of two documents in different components, one is outside the leader's.
             outside = leaders.select("gram", F.col("component").alias("main"))
-            left = rows.join(outside, "gram").where("component <> main").drop("main")
-        pairs = left.alias("l").join(rows.alias("r"), (F.col("l.gram") == F.col("r.gram")) & possible)
-        pairs = saved(
-            pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct(), "pairs"
-        )
-        found = saved(decide_pairs(pairs, documents, words, threshold), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
+            left = meetings.join(outside, "gram").where("component <> main").drop("main")
+        pairs = left.alias("l").join(meetings.alias("r"), (F.col("l.gram") == F.col("r.gram")) & possible)
+        pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.col("l.component").alias("of_a"), F.col("r.component").alias("of_b"))
+        if turn == LEADER_ROUNDS:
+            turned = F.col("a") > F.col("b")
+            pairs = pairs.select(
+                *[F.when(turned, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in (("a", "b"), ("b", "a"), ("of_a", "of_b"), ("of_b", "of_a"))]
+            )
+        pairs = pairs.distinct()
+        if decided is not None:
+            known = decided.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
+            pairs = pairs.join(known, (F.least("a", "b") == F.col("low")) & (F.greatest("a", "b") == F.col("high")), "left_anti")
+        pairs = saved(pairs, "pairs")
+        decided = pairs.select("a", "b") if decided is None else decided.unionByName(pairs.select("a", "b"))
+        found = decide_pairs(pairs, documents, words, threshold)
+        # Components are joined as a whole, so later turns only see what still lies apart.
+        labels = connected_components(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+        merged.append(labels)
+        if turn < LEADER_ROUNDS:
+            nearer = saved(relabelled(meetings, labels, "component"), "meetings")
+            discard(meetings)
+            meetings = nearer
 
-    by_owner = saved(
-        owners.join(labels, F.col("owner") == F.col("id"), "left").select(
-            "set_key", F.coalesce("component", "owner").alias("component_id")
-        ),
-        "set-components",
-    )
-    linked = sets.where("n_shingles > 0").join(by_owner, "set_key").select("doc_id", "n_shingles", "component_id")
+    for labels in merged:
+        owners = relabelled(owners, labels, "component_id")
+    linked = sets.where("n_shingles > 0").join(saved(owners, "set-components"), "set_key").select("doc_id", "n_shingles", "component_id")
     alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone)
 
