@@ -22,6 +22,7 @@ The plain baseline beside it is a unigram model of the words with add-one smooth
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,8 +37,8 @@ from linkrank.llm.samples import fold
 from linkrank.sources.tables import read_table
 
 # Bytes of each predictor's context; 0 is the whole word so far.
-ORDERS = (0, 4, 3, 2, 1)
-TABLE_BITS = 21
+ORDERS = (0, 4, 2)
+TABLE_BITS = 20
 GATES, LEVELS = 64, 33
 WORDS_PER_TASK = 250_000
 SLICE = 1 << 17
@@ -45,6 +46,8 @@ BATCH_WORDS = 20_000
 # The commonest words go to every task with their counts; all others are joined.
 COMMON_WORDS = 500_000
 WORDS_KEPT = 500_000
+# Counts are sent to the tasks in steps of a tenth of their size, a byte each.
+COUNT_STEPS = 2 ** (np.arange(256) / 8) - 1
 WORD_END, TEXT_END = b" ", b"\n"
 # Preceding words of each context that foretells a word, and the bits of its table's rows.
 PAST = ((3, 22), (1, 18))
@@ -54,6 +57,8 @@ SURENESS = np.array([0, 1, 2, 5, 17])
 TRUST_LEVELS = len(SURENESS) ** 2 * 4
 # One training document of so many is kept out of these tables to see how far to trust them.
 KEPT_OUT = 8
+# The mixer's few weights are learnt from one distinct word of so many; counts take all.
+MIXER_SHARE = 4
 DOCS_AT_ONCE = 500
 
 
@@ -106,9 +111,20 @@ class Spelling:
             known = known * np.uint64(2) + bit
 
 
+class Shipped:
+    """An array that goes to the tasks compressed; young tables are mostly empty."""
+
+    def __init__(self, array: np.ndarray):
+        self.shape, self.dtype = array.shape, array.dtype
+        self.data = zlib.compress(array.tobytes(), 1)
+
+    def array(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self.data), self.dtype).reshape(self.shape)
+
+
 @dataclass(frozen=True)
 class MixingModel:
-    """``counts`` (predictor, table row, bit), mixer ``weights`` and the refining table's counts."""
+    """``counts`` (predictor, table row, bit) in steps, mixer ``weights`` and the refining table's counts."""
 
     counts: np.ndarray
     weights: np.ndarray
@@ -123,13 +139,17 @@ def _count_bits(words: list[bytes], times: np.ndarray, counts: np.ndarray) -> No
             np.add.at(table, (row, bit), weight)
 
 
+def _in_steps(counts: np.ndarray) -> np.ndarray:
+    return np.rint(8 * np.log2(counts + 1.0)).clip(0, 255).astype(np.uint8)
+
+
 def _inputs(rows: list[np.ndarray], bit: np.ndarray, counts: np.ndarray, leave_out: int):
     """Each predictor's log-odds, and the gate; ``leave_out`` occurrences of the bit are taken off."""
     x = np.empty((len(bit), len(ORDERS) + 1))
     x[:, -1] = 0.3
     gate = np.zeros(len(bit), np.int64)
     for n, (table, row) in enumerate(zip(counts, rows)):
-        seen = table[row].astype(np.float64)
+        seen = COUNT_STEPS[table[row]]
         if leave_out:
             seen[np.arange(len(bit)), bit] = np.maximum(0, seen[np.arange(len(bit)), bit] - leave_out)
         x[:, n] = np.log((seen[:, 1] + 0.02) / (seen[:, 0] + 0.02))
@@ -258,7 +278,8 @@ def fit_language_model(counted: DataFrame, distinct: int) -> MixingModel:
 
     spread = counted.repartition(max(1, -(-distinct // WORDS_PER_TASK)), "word")
     tables = spread.mapInArrow(partial_tables, "at bigint, part binary")
-    counts = _gathered(tables, int(np.prod(shape)), np.add).reshape(shape)
+    counts = _in_steps(_gathered(tables, int(np.prod(shape)), np.add)).reshape(shape)
+    shipped = Shipped(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, times = [], []
@@ -266,13 +287,14 @@ def fit_language_model(counted: DataFrame, distinct: int) -> MixingModel:
             words += batch.column("word").to_pylist()
             times += batch.column("times").to_pylist()
         if words:
-            weights, refined = fit_mixer(words, np.array(times), counts)
+            weights, refined = fit_mixer(words, np.array(times), shipped.array())
             yield pa.RecordBatch.from_pydict(
                 {"share": pa.array([float(sum(times))]), "weights": pa.array([weights.tobytes()], pa.binary()), "refined": pa.array([refined.tobytes()], pa.binary())}
             )
 
     weights, refined, total = np.zeros((GATES, len(ORDERS) + 1)), np.zeros((GATES, LEVELS, 2)), 0.0
-    for row in spread.mapInArrow(learn, "share double, weights binary, refined binary").toLocalIterator():
+    taught = spread.where(F.pmod(F.xxhash64("word"), F.lit(MIXER_SHARE)) == 0)
+    for row in taught.mapInArrow(learn, "share double, weights binary, refined binary").collect():
         weights += row["share"] * np.frombuffer(row["weights"]).reshape(weights.shape)
         refined += np.frombuffer(row["refined"]).reshape(refined.shape)
         total += row["share"]
@@ -357,7 +379,7 @@ def foretell(hashes: np.ndarray, place: np.ndarray, table: np.ndarray) -> tuple[
     return hit, np.where(known, (levels[0] * len(SURENESS) + levels[1]) * 4 + right, 0)
 
 
-def learn_sequences(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def learn_sequences(training: DataFrame) -> tuple[Shipped, np.ndarray]:
     """Table of the words that contexts foretell, and per trust level how often they are right."""
     kept_out = F.pmod(F.xxhash64("doc_id"), F.lit(KEPT_OUT)) == 0
     size = sum(1 << bits for _, bits in PAST)
@@ -372,14 +394,15 @@ def learn_sequences(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield from _slices(np.clip(sure, 0, SURE).astype(np.uint32) << np.uint32(WORD_BITS) | np.where(sure > 0, foretold, 0).astype(np.uint32))
 
     told = training.where(~kept_out).select("text").mapInArrow(remember, "at bigint, part binary")
-    table = _gathered(told, size, np.maximum)
+    table = Shipped(_gathered(told, size, np.maximum))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, seen, right = Lexicon(), np.zeros(TRUST_LEVELS, np.int64), np.zeros(TRUST_LEVELS, np.int64)
+        foretold = table.array()
         for batch in batches:
             for begin in range(0, len(batch), DOCS_AT_ONCE):
                 _, numbers, place = lexicon.read(batch.column("text").slice(begin, DOCS_AT_ONCE).to_pylist())
-                hit, level = foretell(lexicon.hashes[numbers], place, table)
+                hit, level = foretell(lexicon.hashes[numbers], place, foretold)
                 seen += np.bincount(level, minlength=TRUST_LEVELS)
                 right += np.bincount(level[hit], minlength=TRUST_LEVELS)
         yield pa.RecordBatch.from_pydict({"level": np.arange(TRUST_LEVELS), "seen": seen, "right": right})
@@ -405,15 +428,17 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     table, trust = learn_sequences(training)
     common = counted.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toLocalIterator()
     times = {bytes(r["word"]): r["times"] for r in common}
+    counts, weights, refined = Shipped(model.counts), model.weights, model.refined
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(lambda words: np.stack([word_scores(words, model), np.array([times.get(w, 0) for w in words], float)]))
+        foretold, mixing = table.array(), MixingModel(counts.array(), weights, refined)
+        lexicon = Lexicon(lambda words: np.stack([word_scores(words, mixing), np.array([times.get(w, 0) for w in words], float)]))
         for batch in batches:
             for begin in range(0, len(batch), DOCS_AT_ONCE):
                 split, numbers, place = lexicon.read(batch.column("text").slice(begin, DOCS_AT_ONCE).to_pylist())
                 spelt, seen = lexicon.more[:, numbers]
-                hit, level = foretell(lexicon.hashes[numbers], place, table)
+                hit, level = foretell(lexicon.hashes[numbers], place, foretold)
                 chance = trust[level]
                 found = np.log10(np.where(hit, chance, 0) + (1 - chance) * 10**spelt)
                 starts = np.flatnonzero(place == 0)
