@@ -19,17 +19,22 @@ def rank_inlink_correlation(ranks: DataFrame, edges: DataFrame) -> DataFrame:
     """``num_pages, pearson, spearman`` of rank against in-link rows over ranked pages.
 
     Spearman is the Pearson correlation of average positions (ties share the
-    mean position), computed with distributed positions.
+    mean position), computed with distributed positions.  A correlation is null
+    where one side does not vary.
     """
     joined = saved_in_links(ranks, edges)
     with_x = average_positions(joined, "rank", "page_id", "rank_pos")
     with_xy = average_positions(with_x, "in_links", "page_id", "link_pos")
-    pearson = joined.agg(
+
+    def correlation(x: str, y: str):
+        x, y = f"cast({x} as double)", f"cast({y} as double)"
+        return F.expr(f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))")
+
+    return with_xy.agg(
         F.count(F.lit(1)).alias("num_pages"),
-        F.corr(F.col("rank"), F.col("in_links").cast("double")).alias("pearson"),
-    ).withColumn("k", F.lit(0))
-    spearman = with_xy.agg(F.corr("rank_pos", "link_pos").alias("spearman")).withColumn("k", F.lit(0))
-    return pearson.join(spearman, "k").select("num_pages", "pearson", "spearman")
+        correlation("rank", "in_links").alias("pearson"),
+        correlation("rank_pos", "link_pos").alias("spearman"),
+    )
 
 
 def fit_rank_model(ranks: DataFrame, edges: DataFrame) -> DataFrame:

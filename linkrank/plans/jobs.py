@@ -15,15 +15,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import operators as ops
 from linkrank import sources as src
 from linkrank.functions import DAMPING, ITERATIONS
-from linkrank.session import scratch_path
+from linkrank.session import hadoop_path, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +29,8 @@ WRITE_BATCH_ROWS = 1000
 TRACE_EVERY = 2
 REPORT_TOP = 20
 PREVIEW_ROWS = 10
+# Noted in place of a round once the ranks are in their table.
+PUBLISHED = -1
 
 
 @dataclass
@@ -81,19 +81,14 @@ def distributed_ranking_job(
 ) -> RankingReport:
     """Ranking job with a key-range read, a rank-mass trace and a batched write.
 
-    The read takes each row with a source exactly once across ``num_slices``
-    ranges of ``from_page`` (rows without a source are lost, then rows without
-    a target are dropped).  Total rank and page count are recorded after every
-    second round and the last.  The ranks are written in files of at most
+    The read takes each row with a source exactly once, in parallel (rows without
+    a source are lost, then rows without a target are dropped).  Total rank and page count are recorded after every
+    second round and the last.  The ranks are written in batches of at most
     ``batch_size`` rows, the final partial one included, and the read-back
     count must equal the rows written and the page count.
     """
-    # Kept for the layout's passes so each range is fetched from the source once.
-    edges = src.read_edges_ranged(spark, source, num_slices).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranks, trace = ops.rank_mass_trace(edges, num_iterations, damping, every=TRACE_EVERY)
-    finally:
-        edges.unpersist()
+    edges = src.read_edges_ranged(spark, source, num_slices)
+    ranks, trace = ops.rank_mass_trace(edges, num_iterations, damping, every=TRACE_EVERY)
     written = src.write_ranks(ranks, target, batch_size=batch_size, sources=(source,))
     num_pages = ranks.count()
     _check_page_count(written, num_pages)
@@ -101,12 +96,27 @@ def distributed_ranking_job(
     return RankingReport(written, num_pages, top, trace)
 
 
-def _last_completed_round(spark: SparkSession, state_dir: str) -> int:
-    try:
-        row = spark.read.parquet(f"{state_dir}/progress").agg(F.max("round").alias("r")).first()
-    except AnalysisException:
-        return 0
-    return int(row["r"] or 0)
+PROGRESS_SCHEMA = "run STRING, attempt INT, round INT"
+
+
+def _run_key(spark: SparkSession, source: str, num_iterations: int, damping: float) -> str:
+    """Names a ranking run by its input files, as they are now, and its parameters."""
+    files = spark.read.parquet(source).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.distinct().agg(F.expr("bit_xor(xxhash64(*))")).first()[0]
+    return f"{(state or 0) & (1 << 64) - 1:016x}-{num_iterations}-{damping!r}"
+
+
+def _progress(spark: SparkSession, state_dir: str, key: str) -> tuple[int, int]:
+    """Attempt and last completed round of run ``key``; a published run gives a fresh attempt."""
+    files, path = hadoop_path(spark, f"{state_dir}/progress")
+    if not files.exists(path):
+        return 1, 0
+    log_rows = spark.read.schema(PROGRESS_SCHEMA).parquet(path.toString()).where(F.col("run") == key)
+    newest = log_rows.agg(F.max(F.struct("attempt", "round")).alias("last")).first()["last"]
+    if newest is None:
+        return 1, 0
+    published = log_rows.where((F.col("attempt") == newest["attempt"]) & (F.col("round") == PUBLISHED))
+    return (newest["attempt"] + 1, 0) if not published.isEmpty() else (newest["attempt"], newest["round"])
 
 
 def ranking_job_restart(
@@ -121,30 +131,35 @@ def ranking_job_restart(
 ) -> RankingReport | None:
     """Ranking job that can stop after any round and resume where it stopped.
 
-    Each completed round's ranks are written to ``<state_dir>/round=<t>``;
-    only after that write commits is ``t`` appended to
-    ``<state_dir>/progress``.  A restart resumes from the last recorded
-    round, so no round is applied twice or skipped, and a crash in the middle
-    of a round just redoes that round.  The ranks table is replaced only
-    after the final round.  ``stop_after_round`` ends the run early (returning
-    None), e.g. to bound the work done in one scheduled slot.
+    Each completed round's ranks are written under ``state_dir``; only after that write
+    commits is the round noted in ``<state_dir>/progress``.  A restart resumes from the
+    last noted round, so no round is applied twice or skipped, and a crash in the middle
+    of a round just redoes that round.  State belongs to a run: other input files, other
+    parameters or a run that has published its ranks start at round one.  The ranks table
+    is replaced only after the final round.  ``stop_after_round`` ends the run early
+    (returning None), e.g. to bound the work done in one scheduled slot.
     """
     ops.validate_parameters(num_iterations, damping)
     edges = src.scan_edges(spark, source)
-    done = _last_completed_round(spark, state_dir)
+    key = _run_key(spark, source, num_iterations, damping)
+    attempt, done = _progress(spark, state_dir, key)
+    rounds = f"{state_dir}/run={key}/attempt={attempt}"
+
+    def note(round_no: int) -> None:
+        row = spark.createDataFrame([(key, attempt, round_no)], PROGRESS_SCHEMA)
+        row.write.mode("append").parquet(f"{state_dir}/progress")
+
     graph = ops.prepare_graph(edges)
     try:
         if done > 0:
-            ranks = src.read_ranks(spark, f"{state_dir}/round={done}")
+            ranks = src.read_ranks(spark, f"{rounds}/round={done}")
         else:
             ranks = ops.initial_ranks(graph.pages)
         for t in range(done + 1, num_iterations + 1):
             nxt = ops.propagate(graph, ranks, damping)
-            nxt.write.mode("overwrite").parquet(f"{state_dir}/round={t}")
-            spark.createDataFrame([(t,)], "round INT").write.mode("append").parquet(
-                f"{state_dir}/progress"
-            )
-            ranks = src.read_ranks(spark, f"{state_dir}/round={t}")
+            nxt.write.mode("overwrite").parquet(f"{rounds}/round={t}")
+            note(t)
+            ranks = src.read_ranks(spark, f"{rounds}/round={t}")
             if stop_after_round is not None and t >= stop_after_round and t < num_iterations:
                 return None
         written = src.write_ranks(ranks, target, sources=(source,))
@@ -152,6 +167,7 @@ def ranking_job_restart(
     finally:
         graph.release()
     _check_page_count(written, num_pages)
+    note(PUBLISHED)
     top = ops.top_pages(src.read_back(spark, written), REPORT_TOP).collect()
     return RankingReport(written, num_pages, top)
 
@@ -212,10 +228,9 @@ def ranking_job_restart_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_links_job_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the load job twice into one table; the second run replaces the first."""
+    """The link table that the load job writes, read back."""
     specs = src.table_path(data_dir, src.SPEC_TABLE)
     target = scratch_path(spark, "page_links")
-    load_links_job(spark, specs, target)
     report = load_links_job(spark, specs, target)
     return src.read_back(spark, report.written)
 
@@ -226,11 +241,10 @@ def generate_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the normalised link rows twice to one target; returns the table read back."""
+    """Writes the normalised link rows to a table; returns it read back."""
     source = _edges_path(data_dir)
     target = scratch_path(spark, "edges")
     edges = src.read_edges(spark, source)
-    src.write_edges(edges, target, sources=(source,))
     result = src.write_edges(edges, target, sources=(source,))
     return src.read_back(spark, result)
 
@@ -245,7 +259,7 @@ def write_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ranks_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the saved ranks in files of at most 1,000 rows; one row: ``rows_written``."""
+    """Writes the saved ranks in batches of at most 1,000 rows; one row: ``rows_written``."""
     source = src.table_path(data_dir, src.RANK_TABLE)
     result = src.write_ranks(
         src.read_ranks(spark, source),

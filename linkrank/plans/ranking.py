@@ -66,6 +66,14 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGERANK_SQL = pagerank_sql(ITERATIONS, DAMPING)
 
 
+def pagerank_link_farm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of a crawl in which one link farm holds a third of all links."""
+    return ops.pagerank(src.read_edges(spark, src.table_path(data_dir, "farm_links")), ITERATIONS, DAMPING)
+
+
+PAGERANK_LINK_FARM_SQL = pagerank_sql(ITERATIONS, DAMPING, edges_sql=_EDGES.replace("page_links", "farm_links"))
+
+
 def register_edges(spark: SparkSession, path: str, name: str) -> None:
     """Register the edge table at ``path`` as session view ``name``."""
     src.read_edges(spark, path).createOrReplaceTempView(name)

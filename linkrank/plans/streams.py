@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank import sources as src
-from linkrank.functions import DAMPING, FROM, ITERATIONS, TO
+from linkrank.functions import DAMPING, ITERATIONS
 from linkrank.plans.feed import FEED_MERGE_INTO_LINKS_SQL
 from linkrank.plans.ranking import pagerank_sql
 from linkrank.session import scratch_path
@@ -37,11 +37,28 @@ WHERE from_page IS NOT NULL AND to_page IS NOT NULL AND seen_at IS NOT NULL
 """
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations the ingest refused, each once, with the reason: ``feed_id, reason``."""
+    quarantine = scratch_path(spark, "quarantine")
+    fs.ingest_feed(
+        spark, _feed(data_dir), scratch_path(spark, "observations"), quarantine,
+        scratch_path(spark, "ingest-checkpoint"),
+    )
+    return fs.read_batches(spark, quarantine, fs.QUARANTINE_SCHEMA).select("feed_id", "reason")
+
+
+FEED_QUARANTINE_SQL = """
+SELECT DISTINCT feed_id, CASE WHEN from_page IS NULL THEN 'null_from_page'
+    WHEN to_page IS NULL THEN 'null_to_page' ELSE 'null_seen_at' END AS reason
+FROM link_feed WHERE from_page IS NULL OR to_page IS NULL OR seen_at IS NULL
+"""
+
+
 def feed_in_degree_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running observation count per target page, as of the end of the feed."""
     table = scratch_path(spark, "feed_in_degree")
     fs.track_in_degree(spark, _feed(data_dir), table, scratch_path(spark, "in-degree-checkpoint"))
-    return fs.read_latest(spark, table, ["page_id"])
+    return fs.current_in_degree(spark, table)
 
 
 FEED_IN_DEGREE_STREAM_SQL = """
@@ -54,7 +71,7 @@ def feed_link_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sighting and observation count of every reported link."""
     table = scratch_path(spark, "link_state")
     fs.track_link_state(spark, _feed(data_dir), table, scratch_path(spark, "link-state-checkpoint"))
-    return fs.read_latest(spark, table, [FROM, TO])
+    return fs.current_link_state(spark, table)
 
 
 FEED_LINK_STATE_SQL = """
@@ -70,7 +87,7 @@ def feed_hourly_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations and distinct links per hour of event time, 6-hour lateness limit."""
     table = scratch_path(spark, "hourly_counts")
     fs.count_hourly_links(spark, _feed(data_dir), table, scratch_path(spark, "hourly-checkpoint"))
-    return fs.close_open_hours(spark, _feed(data_dir), table)
+    return fs.hourly_counts(spark, table, ended=True)
 
 
 FEED_HOURLY_LINK_COUNTS_SQL = """

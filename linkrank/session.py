@@ -54,6 +54,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` on it in full."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path for a table or stream checkpoint named ``name``."""
     root = shared_dir(spark)

@@ -1,11 +1,8 @@
 """Key-range reads of an edge table.
 
-A ranged read splits the table by inclusive ranges of ``from_page`` and reads
-each range as its own filtered scan.  Against Parquet each scan carries its
-range as a pushed filter, so row groups whose min/max statistics fall outside
-are skipped (edge tables are written grouped by source page, so each range
-touches few row groups).  Against a JDBC source the same ranges become the
-``predicates`` of ``DataFrameReader.jdbc``, one database query per partition.
+A database is read by inclusive ranges of ``from_page``: they become the
+``predicates`` of ``DataFrameReader.jdbc``, one query per partition.  Files need no
+ranges, since Spark splits one scan of them by size.
 
 Only the table profile (two ids and a count) reaches the driver.
 """
@@ -18,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import FROM, TO
-from linkrank.sources.tables import EmptySourceError, edge_stats, read_edges
+from linkrank.sources.tables import EmptySourceError, edge_stats, read_edges, require_rows
 
 # Shape of the default slicing: at most ten slices, each at least 100 ids wide.
 DEFAULT_MAX_SLICES = 10
@@ -77,10 +74,11 @@ def read_edges_ranged(
     jdbc_table: str | None = None,
     jdbc_properties: dict | None = None,
 ) -> DataFrame:
-    """Read every row with a non-null source exactly once, one scan per key range.
+    """Read every row with a non-null source exactly once, in parallel.
 
-    Bounds come from the table's own smallest and largest source id.  With
-    ``jdbc_url`` the table is read over JDBC with one predicate per range.
+    Files are read in one scan, which Spark splits by their size.  With ``jdbc_url`` the
+    table is read over JDBC with one predicate per key range, and the ranges cover the
+    table's own smallest to largest source id.  A table without rows is an error.
     """
     if jdbc_url is not None:
         # The profile runs inside the database; only one row comes back.
@@ -101,15 +99,9 @@ def read_edges_ranged(
         )
         return df.select(F.col(FROM).cast("bigint"), F.col(TO).cast("bigint"))
 
-    lo, hi, _ = source_bounds(read_edges(spark, path))
-    parts = [
-        read_edges(spark, path).where(F.col(FROM).between(s.start_page, s.end_page))
-        for s in slice_bounds(lo, hi, num_slices)
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    if num_slices is not None and num_slices < 1:
+        raise ValueError("num_slices must be at least 1")
+    return require_rows(read_edges(spark, path), f"edge table {path}").where(F.col(FROM).isNotNull())
 
 
 def source_slices(spark: SparkSession, edges: DataFrame, num_slices: int | None = None) -> DataFrame:

@@ -1,71 +1,94 @@
-"""Structured Streaming jobs over the crawler link feed.
-
-The feed is a folder (or file) of Parquet rows that crawlers keep appending
-to; the streams read it with the file source, ``maxFilesPerTrigger`` bounding
-each micro-batch.  Every job keeps its offsets and operator state in a
-checkpoint folder, so a stopped or crashed job resumes exactly where it
-stopped.
-
-Replays are copies of an earlier delivery, including ``received_at``, and
-arrive a little after it.  Deduplication therefore keys on
-``(feed_id, received_at)`` under a watermark on ``received_at``: the state
-for an observation is dropped once the watermark passes it, and a replay
-arriving later than that is behind the watermark and dropped as late.
-
-Sinks are made idempotent per micro-batch: a ``foreachBatch`` writer
-overwrites the folder ``batch_id=<n>`` of its table, so a batch that is
-re-run after a failure replaces its own earlier, partial output.  Tables
-updated per key (running counts, link state) are written as such per-batch
-change sets and read back as "latest row per key", which keeps every write
-proportional to the batch instead of the table.
+"""Structured Streaming jobs over the link feed.
+
+Each job reads the feed as files arrive and keeps its offsets in a checkpoint folder, so
+a stopped or crashed job resumes exactly where it stopped.
+
+The feed repeats deliveries.  A copy has the ``feed_id`` and ``received_at`` of its
+original, so each job notes the ids it has taken by arrival day, under ``seen`` in its
+checkpoint folder, and a micro-batch is compared only with the days that occur in it.
+That is exact however late a delivery comes, and keeps no state on the executors.
+
+Every micro-batch writes the folder ``batch_id=<n>`` of its table.  A batch that runs
+again after a failure replaces its own earlier, partial output.  Running figures are
+stored as what each batch adds and summed when read, so a write is as large as its batch.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import operators as ops
 from linkrank.functions import DAMPING, FROM, ITERATIONS, TO, both_ends
+from linkrank.session import hadoop_path
 from linkrank.sources.tables import FEED_SCHEMA
 
-REPLAY_HORIZON = "1 day"
 LATENESS_LIMIT_SECONDS = 6 * 3600
-SKEW_ALLOWANCE_SECONDS = 3600
-WINDOW = "1 hour"
+HOUR_SECONDS = 3600
 BATCH_COLUMN = "batch_id"
+QUARANTINE_SCHEMA = f"{FEED_SCHEMA}, reason STRING"
+IN_DEGREE_SCHEMA = "page_id BIGINT, observations BIGINT"
+LINK_STATE_SCHEMA = (
+    f"{FROM} BIGINT, {TO} BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, observations BIGINT"
+)
+HOURLY_SCHEMA = (
+    f"window_start TIMESTAMP, {FROM} BIGINT, {TO} BIGINT, observations BIGINT, arrived TIMESTAMP"
+)
 
 
 def feed_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The feed at ``path`` as a streaming DataFrame, in arrival (file) order.
-
-    ``path`` is a folder the crawlers add Parquet files to, or a single
-    ``.parquet`` file, which is read as its folder filtered to that name.
-    """
+    """The feed at ``path``, a folder of Parquet files or a single file, as a stream."""
     reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    trimmed = path.rstrip("/")
-    if trimmed.endswith(".parquet") and "/" in trimmed:
-        folder, name = trimmed.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).load(folder)
+    files, location = hadoop_path(spark, path)
+    if files.getFileStatus(location).isFile():
+        # A stream reads folders; this one takes a single file of its folder.
+        return reader.option("pathGlobFilter", location.getName()).load(location.getParent().toString())
     return reader.load(path)
 
 
-def dedup_stream(feed: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """One row per observation: replays dropped within a ``received_at`` watermark."""
-    return feed.withWatermark("received_at", horizon).dropDuplicates(["feed_id", "received_at"])
-
-
 def _batch_dir(table: str, batch_id: int) -> str:
     return f"{table}/{BATCH_COLUMN}={batch_id}"
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
-    writer = writer.option("checkpointLocation", checkpoint)
+def _stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All batches of ``table`` with their ``batch_id``; no rows if none was written yet."""
+    schema = f"{schema}, {BATCH_COLUMN} BIGINT"
+    files, location = hadoop_path(spark, table)
+    if not files.exists(location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
+def read_batches(spark: SparkSession, table: str, schema: str = FEED_SCHEMA) -> DataFrame:
+    """All rows of a per-batch table, without the batch column."""
+    return _stored(spark, table, schema).drop(BATCH_COLUMN)
+
+
+def new_observations(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """One row per observation of ``batch`` that no earlier batch had; its id is noted under ``seen``."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["feed_id"]).withColumn("arrival_day", F.to_date("received_at")).persist()
+    # At most one value per day of the feed.
+    days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+    earlier = _stored(spark, seen, "feed_id BIGINT, arrival_day DATE").where(
+        (F.col(BATCH_COLUMN) < batch_id) & (F.col("arrival_day").isin(days) | F.col("arrival_day").isNull())
+    )
+    known = earlier.select(F.col("feed_id").alias("known_id"))
+    fresh = rows.join(known, F.col("feed_id").eqNullSafe(F.col("known_id")), "left_anti")
+    fresh.select("feed_id", "arrival_day").write.partitionBy("arrival_day").mode("overwrite").parquet(
+        _batch_dir(seen, batch_id)
+    )
+    return fresh.drop("arrival_day")
+
+
+def _run(feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -74,20 +97,23 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All rows of a per-batch table, without the batch column."""
-    return spark.read.parquet(table).drop(BATCH_COLUMN)
-
-
-def read_latest(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Current state of a per-batch change table: the newest row of each key."""
-    changes = spark.read.parquet(table)
-    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("v")
-    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def _keep_additions(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    tables: dict[str, Callable[[DataFrame], DataFrame]],
+    max_files_per_trigger: int | None,
+    available_now: bool,
+):
+    """Write what the new observations of each micro-batch add to each of ``tables``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_observations(batch, batch_id, f"{checkpoint}/seen").persist()
+        for table, additions in tables.items():
+            additions(fresh).write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        fresh.unpersist()
 
-# ---- validated observations ---------------------------------------------------
+    return _run(feed_stream(spark, source, max_files_per_trigger), write, checkpoint, available_now)
 
 
 def ingest_feed(
@@ -105,36 +131,17 @@ def ingest_feed(
     Valid rows name both pages and a ``seen_at``; the others go to the
     quarantine with a reason.  Both tables get one folder per micro-batch.
     """
-    obs = dedup_stream(feed_stream(spark, source, max_files_per_trigger))
     valid = both_ends() & F.col("seen_at").isNotNull()
     reason = (
         F.when(F.col(FROM).isNull(), F.lit("null_from_page"))
         .when(F.col(TO).isNull(), F.lit("null_to_page"))
         .otherwise(F.lit("null_seen_at"))
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where(valid).write.mode("overwrite").parquet(_batch_dir(observations, batch_id))
-        batch.where(~valid).withColumn("reason", reason).write.mode("overwrite").parquet(
-            _batch_dir(quarantine, batch_id)
-        )
-        batch.unpersist()
-
-    return _run(obs.writeStream.foreachBatch(write), checkpoint, available_now)
-
-
-# ---- running in-degree -------------------------------------------------------
-
-
-def feed_in_degree_changes(feed: DataFrame) -> DataFrame:
-    """Observations per target page (streaming aggregation over deduplicated rows)."""
-    return (
-        dedup_stream(feed)
-        .where(both_ends())
-        .groupBy(F.col(TO).alias("page_id"))
-        .agg(F.count(F.lit(1)).alias("observations"))
-    )
+    tables = {
+        observations: lambda rows: rows.where(valid),
+        quarantine: lambda rows: rows.where(~valid).withColumn("reason", reason),
+    }
+    return _keep_additions(spark, source, checkpoint, tables, max_files_per_trigger, available_now)
 
 
 def track_in_degree(
@@ -146,33 +153,19 @@ def track_in_degree(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep ``table`` at the running count of observations per target page.
-
-    Each micro-batch writes only the pages whose count changed (update
-    mode); ``read_latest(table, ["page_id"])`` gives the current counts.
-    """
-    counts = feed_in_degree_changes(feed_stream(spark, source, max_files_per_trigger))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
-
-    return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    """Keep in ``table`` what every micro-batch adds to the observations per target page."""
 
+    def additions(rows: DataFrame) -> DataFrame:
+        pages = rows.where(both_ends()).groupBy(F.col(TO).alias("page_id"))
+        return pages.agg(F.count(F.lit(1)).alias("observations"))
 
-# ---- per-link state ------------------------------------------------------------
+    return _keep_additions(spark, source, checkpoint, {table: additions}, max_files_per_trigger, available_now)
 
 
-def link_state_changes(feed: DataFrame) -> DataFrame:
-    """First/last sighting and observation count per reported link."""
-    return (
-        dedup_stream(feed)
-        .where(both_ends())
-        .groupBy(FROM, TO)
-        .agg(
-            F.min("seen_at").alias("first_seen"),
-            F.max("seen_at").alias("last_seen"),
-            F.count(F.lit(1)).alias("observations"),
-        )
+def current_in_degree(spark: SparkSession, table: str) -> DataFrame:
+    """Observations per target page, over all batches so far."""
+    return read_batches(spark, table, IN_DEGREE_SCHEMA).groupBy("page_id").agg(
+        F.sum("observations").alias("observations")
     )
 
 
@@ -185,38 +178,25 @@ def track_link_state(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Upsert the state of every reported link into ``table`` once per micro-batch."""
-    state = link_state_changes(feed_stream(spark, source, max_files_per_trigger))
+    """Keep in ``table`` each micro-batch's sightings of every reported link."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
-
-    return _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
-
-
-# ---- hourly counts by event time ---------------------------------------------------
-
-
-def on_time_observations(feed: DataFrame, limit_seconds: int = LATENESS_LIMIT_SECONDS) -> DataFrame:
-    """Usable observations that arrived at most ``limit_seconds`` after they were seen."""
-    delay = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("seen_at"))
-    on_time = delay <= F.lit(limit_seconds * 1_000_000)
-    return feed.where(both_ends() & F.col("seen_at").isNotNull() & on_time)
+    def additions(rows: DataFrame) -> DataFrame:
+        return rows.where(both_ends()).groupBy(FROM, TO).agg(
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+            F.count(F.lit(1)).alias("observations"),
+        )
 
+    return _keep_additions(spark, source, checkpoint, {table: additions}, max_files_per_trigger, available_now)
 
-def hourly_link_counts(observations: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Per UTC hour of ``seen_at``: observations and distinct links.
 
-    Works on batch and streaming input alike; ``observations`` must hold one
-    row per observation.  Distinct links come from a first aggregation per
-    (hour, link) and a second per hour, both combined map-side.
-    """
-    per_link = observations.groupBy(F.window("seen_at", WINDOW).alias("w"), FROM, TO).agg(
-        F.count(F.lit(1)).alias("n")
+def current_link_state(spark: SparkSession, table: str) -> DataFrame:
+    """First and last sighting and number of observations of every link so far."""
+    return read_batches(spark, table, LINK_STATE_SCHEMA).groupBy(FROM, TO).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("observations").alias("observations"),
     )
-    return per_link.groupBy("w").agg(
-        F.sum("n").cast("bigint").alias("observations"), F.count(F.lit(1)).alias("distinct_links")
-    ).select(F.col("w.start").alias("window_start"), "observations", "distinct_links")
 
 
 def count_hourly_links(
@@ -228,41 +208,40 @@ def count_hourly_links(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     limit_seconds: int = LATENESS_LIMIT_SECONDS,
-    skew_allowance_seconds: int = SKEW_ALLOWANCE_SECONDS,
 ):
-    """Stream final hourly counts into ``table`` (append mode, file sink).
-
-    Rows seen more than ``limit_seconds`` before they arrived are dropped.
-    The event-time watermark trails the newest ``seen_at`` by that limit
-    plus ``skew_allowance_seconds``: rows arrive in ``received_at`` order, so
-    a row the lateness rule keeps can only fall behind the watermark if some
-    earlier row was seen more than the allowance after it arrived (a clock
-    skew).  Replays are removed under the watermark (a replay has the same
-    ``seen_at`` as its original), and an hour is written once, when the
-    watermark has passed its end.
+    """Keep in ``table`` each micro-batch's observations per UTC hour of ``seen_at`` and link.
+
+    Rows that arrived more than ``limit_seconds`` after they were seen are dropped.
     """
-    delay = f"{limit_seconds + skew_allowance_seconds} seconds"
-    rows = on_time_observations(feed_stream(spark, source, max_files_per_trigger), limit_seconds)
-    obs = rows.withWatermark("seen_at", delay).dropDuplicates(["feed_id", "seen_at"])
-    counts = hourly_link_counts(obs)
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", table)
-    return _run(writer, checkpoint, available_now)
+    delay = F.unix_micros("received_at") - F.unix_micros("seen_at")
+    on_time = both_ends() & F.col("seen_at").isNotNull() & (delay <= limit_seconds * 1_000_000)
 
+    def additions(rows: DataFrame) -> DataFrame:
+        hour = F.window("seen_at", "1 hour").start.alias("window_start")
+        return rows.where(on_time).groupBy(hour, FROM, TO).agg(
+            F.count(F.lit(1)).alias("observations"), F.max("received_at").alias("arrived")
+        )
+
+    return _keep_additions(spark, source, checkpoint, {table: additions}, max_files_per_trigger, available_now)
 
-def close_open_hours(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Hourly counts once the feed has ended: the streamed hours plus the hours
-    the watermark had not yet closed, computed by the same logic in batch."""
-    feed = spark.read.schema(FEED_SCHEMA).parquet(source).dropDuplicates(["feed_id"])
-    everything = hourly_link_counts(on_time_observations(feed))
-    try:
-        emitted = spark.read.parquet(table)
-    except AnalysisException:
-        return everything
-    still_open = everything.join(emitted.select("window_start"), "window_start", "left_anti")
-    return emitted.unionByName(still_open)
 
+def hourly_counts(
+    spark: SparkSession, table: str, *, ended: bool = False, limit_seconds: int = LATENESS_LIMIT_SECONDS
+) -> DataFrame:
+    """``window_start, observations, distinct_links`` of every hour that can no longer change.
 
-# ---- rank refresh on arrival -----------------------------------------------------
+    An hour is closed once rows arrive that late that none of its own could still be on
+    time.  When the feed has ``ended`` all hours are.
+    """
+    stored = read_batches(spark, table, HOURLY_SCHEMA)
+    if not ended:
+        newest = stored.agg(F.max("arrived").alias("newest"))
+        closed_at = F.unix_micros("window_start") + (HOUR_SECONDS + limit_seconds) * 1_000_000
+        stored = stored.join(F.broadcast(newest), closed_at <= F.unix_micros("newest"), "left_semi")
+    links = stored.groupBy("window_start", FROM, TO).agg(F.sum("observations").alias("n"))
+    return links.groupBy("window_start").agg(
+        F.sum("n").alias("observations"), F.count(F.lit(1)).alias("distinct_links")
+    )
 
 
 def refresh_ranks(
@@ -279,36 +258,38 @@ def refresh_ranks(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Merge new feed links into the link set and re-rank after every micro-batch.
+    """Merge new feed links into the link set and rank all pages again.
 
-    New links (both ends present, not yet in the link table or among links
-    added by earlier batches) are appended once to ``added``.  The ranks of
-    the link table plus all added links then replace ``ranks_table``, or, with
-    ``keep_every_batch``, are kept under ``ranks_table/batch_id=<n>``.
+    Links with both ends that neither the link table nor an earlier batch has are appended
+    once to ``added``.  A run over what is available ranks once, when all of it is merged,
+    and replaces ``ranks_table``; a run without end does so after every micro-batch.  With
+    ``keep_every_batch`` the ranks after each one are kept under ``ranks_table/batch_id=<n>``.
     """
     base = ops.normalize_edges(spark.read.parquet(links_path).select(FROM, TO))
-    obs = dedup_stream(feed_stream(spark, source, max_files_per_trigger))
+    pair_schema = f"{FROM} BIGINT, {TO} BIGINT"
+
+    def rank(upto: int | None, target: str) -> None:
+        extra = _stored(spark, added, pair_schema)
+        if upto is not None:
+            extra = extra.where(F.col(BATCH_COLUMN) <= upto)
+        merged = base.unionByName(extra.select(FROM, TO))
+        ops.pagerank(merged, num_iterations, damping).write.mode("overwrite").parquet(target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        pairs = batch.where(both_ends()).select(FROM, TO).distinct()
-        known = base.select(FROM, TO)
-        try:
-            earlier = spark.read.parquet(added).where(F.col(BATCH_COLUMN) < batch_id).select(FROM, TO)
-            known = known.unionByName(earlier)
-        except AnalysisException:
-            pass
-        fresh = pairs.join(known.distinct(), [FROM, TO], "left_anti")
+        earlier = _stored(spark, added, pair_schema).where(F.col(BATCH_COLUMN) < batch_id)
+        fresh = batch.where(both_ends()).select(FROM, TO).distinct()
+        for known in (earlier, base):
+            fresh = fresh.join(known.select(FROM, TO), [FROM, TO], "left_anti")
         fresh.write.mode("overwrite").parquet(_batch_dir(added, batch_id))
-        merged = base.unionByName(
-            spark.read.parquet(added).where(F.col(BATCH_COLUMN) <= batch_id).select(FROM, TO)
-        )
-        ranks = ops.pagerank(merged, num_iterations, damping)
-        target = _batch_dir(ranks_table, batch_id) if keep_every_batch else ranks_table
-        ranks.write.mode("overwrite").parquet(target)
-
-    return _run(obs.writeStream.foreachBatch(write), checkpoint, available_now)
+        if keep_every_batch:
+            rank(batch_id, _batch_dir(ranks_table, batch_id))
+        elif not available_now:
+            rank(batch_id, ranks_table)
+
+    query = _run(feed_stream(spark, source, max_files_per_trigger), write, checkpoint, available_now)
+    if available_now and not keep_every_batch:
+        rank(None, ranks_table)
+    return query
 
 
 def latest_ranks(spark: SparkSession, ranks_table: str) -> DataFrame:
@@ -316,20 +297,3 @@ def latest_ranks(spark: SparkSession, ranks_table: str) -> DataFrame:
     published = spark.read.parquet(ranks_table)
     newest = published.agg(F.max(BATCH_COLUMN)).first()[0]
     return published.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
-
-
-__all__ = [
-    "close_open_hours",
-    "count_hourly_links",
-    "dedup_stream",
-    "feed_stream",
-    "hourly_link_counts",
-    "ingest_feed",
-    "latest_ranks",
-    "read_batches",
-    "read_latest",
-    "refresh_ranks",
-    "track_in_degree",
-    "track_link_state",
-]
-

@@ -3,7 +3,7 @@
 import json
 import os
 
-from conftest import data_dir
+from support import data_dir
 from linkrank.__main__ import main
 
 

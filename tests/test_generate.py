@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from linkrank.operators import generate_links, rejected_specs
 from linkrank.sources import read_specs
 

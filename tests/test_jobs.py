@@ -1,12 +1,13 @@
 """End-to-end jobs: ranking (plain, ranged, restartable), loading, merging, quarantine."""
 
+import glob
 import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir, edges_df
+from support import data_dir, edges_df
 from linkrank.operators import merge_feed_links, pagerank
 from linkrank.plans import jobs, quality
 from linkrank.sources import EmptySourceError, read_back, read_edges, read_feed, table_path
@@ -66,7 +67,7 @@ def test_restart_gives_uninterrupted_ranks(spark, scratch, links_path, stop):
     assert not os.path.exists(target)
     report = jobs.ranking_job_restart(spark, links_path, target, state)
     progress = sorted(r["round"] for r in spark.read.parquet(f"{state}/progress").collect())
-    assert progress == list(range(1, 11))
+    assert progress == [jobs.PUBLISHED, *range(1, 11)]
     got = {r["page_id"]: r["rank"] for r in read_back(spark, report.written).collect()}
     want = {r["page_id"]: r["rank"] for r in pagerank(read_edges(spark, links_path), 10).collect()}
     assert got.keys() == want.keys()
@@ -78,7 +79,8 @@ def test_restart_redoes_an_unrecorded_round(spark, scratch, links_path):
     target, state = os.path.join(scratch, "ranks"), os.path.join(scratch, "state")
     jobs.ranking_job_restart(spark, links_path, target, state, stop_after_round=3)
     # a crash after writing round 4 but before recording it: the round folder exists, the log does not say so
-    spark.read.parquet(f"{state}/round=3").write.parquet(f"{state}/round=4")
+    [third] = glob.glob(f"{state}/run=*/attempt=1/round=3")
+    spark.read.parquet(third).write.parquet(third.replace("round=3", "round=4"))
     report = jobs.ranking_job_restart(spark, links_path, target, state)
     got = {r["page_id"]: r["rank"] for r in read_back(spark, report.written).collect()}
     want = {r["page_id"]: r["rank"] for r in pagerank(read_edges(spark, links_path), 10).collect()}
@@ -86,6 +88,16 @@ def test_restart_redoes_an_unrecorded_round(spark, scratch, links_path):
         assert got[page] == pytest.approx(want[page], rel=1e-12)
 
 
+def test_state_of_another_graph_is_not_reused(spark, scratch):
+    source, target, state = (os.path.join(scratch, n) for n in ("links", "ranks", "state"))
+    for pairs in ([(1, 2), (2, 3)], [(3, 2), (2, 1)]):
+        edges_df(spark, pairs).write.mode("overwrite").parquet(source)
+        report = jobs.ranking_job_restart(spark, source, target, state)
+        got = {r["page_id"]: r["rank"] for r in read_back(spark, report.written).collect()}
+        want = {r["page_id"]: r["rank"] for r in pagerank(read_edges(spark, source), 10).collect()}
+        assert got == pytest.approx(want, rel=1e-12)
+
+
 def test_empty_link_table_fails(spark, scratch):
     source = os.path.join(scratch, "empty")
     edges_df(spark, []).write.parquet(source)

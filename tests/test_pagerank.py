@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import edges_df
+from support import edges_df
 from linkrank.operators import pagerank, pagerank_step, rank_mass_trace
 
 FLOOR = 1 - 0.85

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from linkrank.operators import initial_ranks, prepare_graph, propagate
 from linkrank.plans import degrees, edges, rank_reports
 from linkrank.plans.edges import edges_of

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_rows
+from support import assert_same_rows, data_dir, duck_rows
 from linkrank.plans import degrees, edges, feed, quality, rank_reports, ranking
 
 CASES = [

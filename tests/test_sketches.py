@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, duck_rows
+from support import data_dir, duck_rows
 from linkrank.operators import sketches, top_pages
 from linkrank.plans import ranking
 from linkrank.plans import sketches as plans

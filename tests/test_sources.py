@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import edges_df
+from support import edges_df
 from linkrank.sources import (
     EmptySourceError,
     read_back,
@@ -69,8 +69,33 @@ def test_batched_write_bounds_files(spark, scratch, rows):
     target = os.path.join(scratch, f"ranks{rows}")
     result = write_ranks(ranks, target, batch_size=1000)
     assert result.rows_written == rows == result.rows_read_back
-    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{target}/*.parquet")]
-    assert sum(sizes) == rows and max(sizes) <= 1000
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(f"{target}/*.parquet")]
+    groups = [f.row_group(n).num_rows for f in files for n in range(f.num_row_groups)]
+    assert sum(groups) == rows and max(groups) <= 1000 and len(files) <= 2
+
+
+def test_target_naming_the_source_is_refused_however_written(spark, scratch):
+    source = os.path.join(scratch, "links")
+    edges_df(spark, [(1, 2)]).write.parquet(source)
+    for name in (os.path.relpath(source), source + "/", f"file:{source}", f"{source}/part"):
+        with pytest.raises(ValueError):
+            write_edges(spark.read.parquet(source), name, sources=(source,))
+    assert spark.read.parquet(source).count() == 1
+
+
+def test_failed_write_leaves_the_old_table(spark, scratch):
+    target = os.path.join(scratch, "ranks")
+    write_ranks(spark.createDataFrame([(1, 1.0)], "page_id BIGINT, rank DOUBLE"), target)
+    broken = spark.range(3).selectExpr("id AS page_id", "CAST(raise_error('broken on purpose') AS DOUBLE) AS rank")
+    with pytest.raises(Exception, match="broken on purpose"):
+        write_ranks(broken, target)
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [(1, 1.0)]
+
+
+def test_table_with_only_null_sources_gives_no_rows(spark, scratch):
+    path = os.path.join(scratch, "edges")
+    edges_df(spark, [(None, 1)]).write.parquet(path)
+    assert read_edges_ranged(spark, path).collect() == []
 
 
 def test_ranks_keep_exact_doubles(spark, scratch):

@@ -3,9 +3,7 @@
 import datetime as dt
 import os
 
-import pytest
-
-from conftest import assert_same_rows
+from support import assert_same_rows
 from linkrank.sources.tables import FEED_SCHEMA
 from linkrank.streaming import feed_streams as fs
 
@@ -56,7 +54,7 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     got = [tuple(r) for r in fs.read_batches(spark, obs).collect()]
     want = [r for r in distinct_observations() if r[1] is not None and r[2] is not None and r[3] is not None]
     assert_same_rows(got, want)
-    quarantined = sorted(r["feed_id"] for r in fs.read_batches(spark, bad).collect())
+    quarantined = sorted(r["feed_id"] for r in fs.read_batches(spark, bad, fs.QUARANTINE_SCHEMA).collect())
     assert quarantined == [5, 8]
 
 
@@ -68,9 +66,9 @@ def test_in_degree_and_link_state_resume(spark, scratch):
         land(spark, landing, upto)
         fs.track_in_degree(spark, landing, deg, os.path.join(scratch, "c1"))
         fs.track_link_state(spark, landing, state, os.path.join(scratch, "c2"))
-    counts = {r["page_id"]: r["observations"] for r in fs.read_latest(spark, deg, ["page_id"]).collect()}
+    counts = {r["page_id"]: r["observations"] for r in fs.current_in_degree(spark, deg).collect()}
     assert counts == {20: 4, 0: 2, 21: 1}
-    links = {(r["from_page"], r["to_page"]): r["observations"] for r in fs.read_latest(spark, state, ["from_page", "to_page"]).collect()}
+    links = {(r["from_page"], r["to_page"]): r["observations"] for r in fs.current_link_state(spark, state).collect()}
     assert links[(10, 20)] == 2 and links[(11, 20)] == 1 and (12, None) not in links
 
 
@@ -80,10 +78,11 @@ def test_hourly_counts_drop_late_rows(spark, scratch):
     land(spark, landing, 3)
     table = os.path.join(scratch, "hourly")
     fs.count_hourly_links(spark, landing, table, os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
-    rows = {r["window_start"]: (r["observations"], r["distinct_links"]) for r in fs.close_open_hours(spark, landing, table).collect()}
-    assert rows == {at(0): (3, 2), at(60): (1, 1), at(120): (1, 1)}
-    with pytest.raises(Exception):
-        fs.read_latest(spark, os.path.join(scratch, "missing"), ["page_id"]).collect()
+    def counts(ended):
+        return {r["window_start"]: (r["observations"], r["distinct_links"]) for r in fs.hourly_counts(spark, table, ended=ended).collect()}
+
+    assert counts(True) == {at(0): (3, 2), at(60): (1, 1), at(120): (1, 1)}
+    assert counts(False) == {}
 
 
 def test_clock_skew_does_not_drop_rows_the_rule_keeps(spark, scratch):
@@ -104,5 +103,22 @@ def test_clock_skew_does_not_drop_rows_the_rule_keeps(spark, scratch):
         os.rename(os.path.join(staging, written), os.path.join(landing, f"part-{i:03d}.parquet"))
     table = os.path.join(scratch, "hourly")
     fs.count_hourly_links(spark, landing, table, os.path.join(scratch, "ckpt"), max_files_per_trigger=1)
-    emitted = {r["window_start"]: r["observations"] for r in spark.read.parquet(table).collect()}
-    assert emitted.get(at(60)) == 1
+    emitted = {r["window_start"]: r["observations"] for r in fs.hourly_counts(spark, table).collect()}
+    assert emitted == {at(60): 1, at(420): 2}
+
+
+def test_table_folder_with_a_file_days_behind_loses_nothing(spark, scratch):
+    # made-up feed: the second file arrived 91 hours before the first one
+    feed, obs, bad, ckpt = (os.path.join(scratch, n) for n in ("feed.parquet", "obs", "bad", "ckpt"))
+    for rows in ([(1, 1, 2, at(91 * 60), at(91 * 60))], [(2, 3, 4, at(0), at(0)), (1, 1, 2, at(91 * 60), at(91 * 60))]):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+        fs.ingest_feed(spark, feed, obs, bad, ckpt)
+    assert sorted(r["feed_id"] for r in fs.read_batches(spark, obs).collect()) == [1, 2]
+
+
+def test_refresh_with_an_empty_feed_ranks_the_link_table(spark, scratch):
+    links, feed, added, ranks, ckpt = (os.path.join(scratch, n) for n in ("links", "feed", "added", "ranks", "ckpt"))
+    spark.createDataFrame([(1, 2)], "from_page BIGINT, to_page BIGINT").write.parquet(links)
+    spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed)
+    fs.refresh_ranks(spark, links, feed, added, ranks, ckpt)
+    assert {r["page_id"] for r in spark.read.parquet(ranks).collect()} == {1, 2}
