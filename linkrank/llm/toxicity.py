@@ -34,8 +34,8 @@ EPOCHS = 12
 # Epochs that average whole texts before single runs are picked out.
 WARM_EPOCHS = 4
 STEP = 20.0
-# Words kept in a task's table of word sums; it starts afresh when full.
-WORDS_KEPT = 300_000
+# Words of a text that are scored at once; a multiple of half a run.
+BLOCK_WORDS = 20_000
 
 
 @dataclass(frozen=True)
@@ -51,16 +51,26 @@ class ToxicityModel:
         return (self.embeddings @ (self.softmax[:, 1] - self.softmax[:, 0])).astype(np.float32)
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of the 3- to 5-character n-grams of ``<word>``."""
-    import zlib
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the 3- to 5-character n-grams of every ``<word>``, and where each word's end.
 
-    marked = f"<{word}>"
-    return [
-        zlib.crc32(marked[i : i + n].encode("utf-8", "replace")) & (BUCKETS - 1)
-        for n in (3, 4, 5)
-        for i in range(max(1, len(marked) - n + 1))
-    ]
+    The buckets of word ``n`` are those from ``ends[n]`` to ``ends[n + 1]``.
+    """
+    marked = "".join([f"<{w}>" for w in words])
+    codes = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    bounds = np.r_[0, np.cumsum(sizes)]
+    rest = np.repeat(bounds[1:], sizes) - np.arange(len(codes))
+    padded = np.r_[codes, np.zeros(4, np.uint32)]
+    buckets = np.empty((len(codes), 3), np.int32)
+    mixed = codes
+    for n in range(1, 5):
+        mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x9E3779B1) + padded[n : n + len(codes)]
+        if n >= 2:
+            last = (mixed ^ (mixed >> np.uint32(13))) * np.uint32(0x85EBCA6B)
+            buckets[:, n - 2] = (last ^ (last >> np.uint32(16))) & np.uint32(BUCKETS - 1)
+    inside = rest[:, None] >= np.array([3, 4, 5])
+    return buckets[inside], np.r_[0, np.cumsum(inside.sum(axis=1))][bounds]
 
 
 def _run_starts(words: int) -> np.ndarray:
@@ -68,6 +78,12 @@ def _run_starts(words: int) -> np.ndarray:
     return np.arange(0, max(1, words - RUN_WORDS // 2), RUN_WORDS // 2)
 
 
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The distinct ``ids``, the share of all that each makes up, and how many all are."""
+    distinct, counts = np.unique(ids, return_counts=True)
+    return distinct, (counts / len(ids)).astype(np.float32), len(ids)
+
+
 def fit_toxicity(texts: list[str], labels: list[int], seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax jointly by gradient steps on one text at a time.
 
@@ -77,15 +93,16 @@ def fit_toxicity(texts: list[str], labels: list[int], seed: int = 7) -> Toxicity
     then also learnt whole, since every run of them is clean.
     """
     rng = np.random.default_rng(seed)
-    embeddings = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS))
-    softmax = rng.normal(0, 0.5, (DIMENSIONS, 2))
+    embeddings = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
+    softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = 0.0
     bags = []
     for text, label in zip(texts, labels):
-        grams = [subwords(w) for w in text.lower().split()]
-        if grams:
-            bags.append((np.concatenate([np.array(g) for g in grams]), np.r_[0, np.cumsum([len(g) for g in grams])], label))
-    positive = sum(label for _, _, label in bags)
+        words = text.lower().split()
+        if words:
+            ids, ends = subwords(words)
+            bags.append((ids, ends, _distinct(ids), label))
+    positive = sum(bag[-1] for bag in bags)
     if not positive or positive == len(bags):
         return ToxicityModel(np.zeros((BUCKETS, DIMENSIONS)), softmax, -5.0)
     weight = {1: len(bags) / (2 * positive), 0: len(bags) / (2 * (len(bags) - positive))}
@@ -93,54 +110,45 @@ def fit_toxicity(texts: list[str], labels: list[int], seed: int = 7) -> Toxicity
         value = embeddings @ (softmax[:, 1] - softmax[:, 0])
         step = STEP * (1 - epoch / EPOCHS)
         for n in rng.permutation(len(bags)):
-            ids, ends, label = bags[n]
-            lessons = [ids]
+            ids, ends, whole, label = bags[n]
+            lessons = [whole]
             if epoch >= WARM_EPOCHS:
                 first = _run_starts(len(ends) - 1)
                 last = np.minimum(first + RUN_WORDS, len(ends) - 1)
                 sums = np.r_[0, np.cumsum(value[ids])]
                 k = np.argmax((sums[ends[last]] - sums[ends[first]]) / (ends[last] - ends[first]))
-                worst = ids[ends[first[k]] : ends[last[k]]]
-                lessons = [worst] if label else [worst, ids]
-            for lesson in lessons:
-                mean = embeddings[lesson].mean(axis=0)
+                worst = _distinct(ids[ends[first[k]] : ends[last[k]]])
+                lessons = [worst] if label else [worst, whole]
+            for lesson, shares, size in lessons:
+                vectors = embeddings[lesson]
+                mean = shares @ vectors
                 direction = softmax[:, 1] - softmax[:, 0]
                 error = 1 / (1 + np.exp(-np.clip(mean @ direction + bias, -30, 30))) - label
                 error *= weight[label]
-                embeddings[lesson] -= step * error / len(lesson) * direction
+                embeddings[lesson] = vectors - np.float32(step * error / size) * direction
                 softmax[:, 1] -= 0.02 * error * mean
                 softmax[:, 0] += 0.02 * error * mean
                 bias -= 0.02 * error
     return ToxicityModel(embeddings, softmax, float(bias))
 
 
-def text_score(text: str, word_sums, bias: float) -> float:
-    """Probability that the most toxic run of ``text`` is toxic; 0 for a text without words."""
+def text_score(text: str, value: np.ndarray, bias: float) -> float:
+    """Probability that the most toxic run of ``text`` is toxic; 0 for a text without words.
+
+    ``value`` has the evidence of each n-gram bucket.  Long texts are gone through in
+    blocks of words, which hold the same runs as the text in one piece.
+    """
     words = text.lower().split()
     if not words:
         return 0.0
-    pairs = np.array([word_sums[w] for w in words])
-    ends = np.concatenate([np.zeros((1, 2)), np.cumsum(pairs, axis=0)])
-    first = _run_starts(len(words))
-    runs = ends[np.minimum(first + RUN_WORDS, len(words))] - ends[first]
-    return float(1 / (1 + np.exp(-np.clip((runs[:, 0] / runs[:, 1]).max() + bias, -30, 30))))
-
-
-class WordSums(dict):
-    """Per word: summed evidence and number of its n-grams, worked out on first use."""
-
-    def __init__(self, value: np.ndarray):
-        super().__init__()
-        self.value = value
-
-    def __missing__(self, word: str) -> tuple[float, int]:
-        ids = subwords(word)
-        out = (float(self.value[ids].sum()), len(ids))
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = out
-        return out
+    most = -np.inf
+    for begin in range(0, max(1, len(words) - RUN_WORDS // 2), BLOCK_WORDS):
+        ids, ends = subwords(words[begin : begin + BLOCK_WORDS + RUN_WORDS // 2])
+        sums = np.r_[0, np.cumsum(value[ids], dtype=np.float64)]
+        first = _run_starts(len(ends) - 1)
+        last = np.minimum(first + RUN_WORDS, len(ends) - 1)
+        most = max(most, ((sums[ends[last]] - sums[ends[first]]) / (ends[last] - ends[first])).max())
+    return float(1 / (1 + np.exp(-np.clip(most + bias, -30, 30))))
 
 
 def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
@@ -149,9 +157,8 @@ def toxicity_score(text: str | Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        sums = WordSums(value)
         for batch in batches:
-            yield pa.array([text_score(t.as_py() or "", sums, bias) for t in batch], pa.float64())
+            yield pa.array([text_score(t.as_py() or "", value, bias) for t in batch], pa.float64())
 
     return score(text)
 

@@ -164,14 +164,19 @@ def test_bit_parallel_distance_matches_the_table():
             assert decontaminate.within_distance(item, masks, passage, errors) == (distance(item, passage) <= errors)
 
 
-def test_classifiers_tell_new_texts_apart(spark):
+def test_classifiers_tell_new_texts_apart(spark, monkeypatch):
     # Made-up insults stand for toxic text; digits and repeats for bad writing.
     clean = [prose(n, 40) for n in range(120)]
     toxic = [changed(t, 10).replace("changed", "stupidhead you stupidhead") for t in clean[::2]]
     model = toxicity.fit_toxicity(clean[1::2] + toxic[:40], [0] * 60 + [1] * 40)
-    sums = toxicity.WordSums(model.projected())
-    assert all(toxicity.text_score(t.replace("stupid", "stuupid"), sums, model.bias) > 0.5 for t in toxic[40:])
-    assert toxicity.text_score("", sums, model.bias) == 0
+    value = model.projected()
+    assert all(toxicity.text_score(t.replace("stupid", "stuupid"), value, model.bias) > 0.5 for t in toxic[40:])
+    assert toxicity.text_score("", value, model.bias) == 0
+    # Scored in blocks, a long text has the same runs.
+    long_text = " ".join([*clean, toxic[50], *clean])
+    whole = toxicity.text_score(long_text, value, model.bias)
+    monkeypatch.setattr(toxicity, "BLOCK_WORDS", 10)
+    assert abs(toxicity.text_score(long_text, value, model.bias) - whole) < 1e-6
     bad = ["click 000 buy 111 now " * 9 + str(n) for n in range(60)]
     judge = quality.fit_quality(clean[:60] + bad[:40], [1] * 60 + [0] * 40)
     rows = spark.createDataFrame([(1, clean[80]), (0, bad[50]), (1, clean[90]), (0, bad[55])], SCHEMA)
