@@ -18,7 +18,7 @@ from linkrank.llm import (
     toxicity,
     warc,
 )
-from linkrank.llm.components import connected_components
+from linkrank.llm.components import connected_components, discard, saved
 
 SCHEMA = "doc_id BIGINT, text STRING"
 
@@ -195,3 +195,14 @@ def test_archives_store_a_payload_once(spark, scratch):
         2: (125, digest[2], "response", None), 4: (125, digest[4], "revisit", 2),
         9: (5, digest[9], "response", None), 10: (5, digest[10], "response", None), 11: (0, digest[11], "response", None),
     }
+
+
+def test_only_tables_written_here_are_discarded(spark, tmp_path):
+    foreign = str(tmp_path / "kept")
+    spark.range(3).write.parquet(foreign)
+    discard(spark.read.parquet(foreign))
+    assert spark.read.parquet(foreign).count() == 3
+    own = saved(spark.range(3), "own")
+    folder = own.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+    discard(own)
+    assert not os.path.exists(folder)
