@@ -91,6 +91,16 @@ def test_near_equal_lines_are_kept_once(spark, no_rows):
     assert line_dedup.drop_repeated_lines(no_rows).count() == 0
 
 
+@pytest.mark.parametrize("small_band", [0, 50])
+def test_near_equal_lines_are_found_among_lines_with_the_same_beginning(spark, monkeypatch, small_band):
+    monkeypatch.setattr(line_dedup, "SMALL_BAND", small_band)
+    start = prose(7, 20)
+    lines = [f"{start} {prose(100 + n, 14)}" for n in range(40)]
+    rows = [(n, line) for n, line in enumerate(lines)] + [(100 + n, line + "s") for n, line in enumerate(lines)]
+    groups = line_dedup.line_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["kept_doc"] for r in groups} == {n: n % 100 for n, _ in rows}
+
+
 def test_tokens_equal_those_of_the_whole_text(spark, odd_rows, no_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
     with open(path, encoding="utf-8") as f:
