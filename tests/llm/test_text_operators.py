@@ -94,13 +94,23 @@ def test_near_equal_lines_are_kept_once(spark, no_rows):
 @pytest.mark.parametrize("small_band", [0, 50])
 def test_near_equal_lines_are_found_among_lines_with_the_same_beginning(spark, monkeypatch, small_band):
     monkeypatch.setattr(line_dedup, "SMALL_BAND", small_band)
-    start = prose(7, 20)
+    start = prose(7, 40)
     lines = [f"{start} {prose(100 + n, 14)}" for n in range(40)]
     rows = [(n, line) for n, line in enumerate(lines)] + [(100 + n, line + "s") for n, line in enumerate(lines)]
     groups = line_dedup.line_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r["doc_id"]: r["kept_doc"] for r in groups} == {n: n % 100 for n, _ in rows}
 
 
+def test_short_lines_with_a_changed_end_are_found(spark):
+    # Made-up lines, each with a copy whose first letter is another.
+    lines = [prose(300 + n, 3) for n in range(200)]
+    lines = [line for line in lines if len(line) >= 14] + ["Uring rein thst.", "-" * 7]
+    copies = ["Q" + line[1:] for line in lines[:-1]] + ["-" * 12]
+    rows = [*enumerate(lines), *enumerate(copies, 1000)]
+    groups = line_dedup.line_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["kept_doc"] for r in groups} == {n: n % 1000 for n, _ in rows}
+
+
 def test_tokens_equal_those_of_the_whole_text(spark, odd_rows, no_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
     with open(path, encoding="utf-8") as f:
