@@ -14,8 +14,8 @@ but each distinct word is learnt, and later scored, only once per task.
 Before a word is spelt, one more bit says whether it is the word that the words before
 it foretell.  Hashed tables of all training texts remember which word followed the last
 three words, and which the last one.  How far they are trusted depends on how often they
-were right, for the text at hand and on training texts kept out of the tables.  So copies
-and quotations of known passages cost few bits.
+were right, for the text at hand and on training texts that join the tables only after
+that.  So copies and quotations of known passages cost few bits.
 
 The plain baseline beside it is a unigram model of the words with add-one smoothing.
 """
@@ -55,7 +55,7 @@ PAST = ((3, 22), (1, 18))
 SURE, WORD_BITS = 63, 26
 SURENESS = np.array([0, 1, 2, 5, 17])
 TRUST_LEVELS = len(SURENESS) ** 2 * 4
-# One training document of so many is kept out of these tables to see how far to trust them.
+# One training document of so many joins these tables last, to see before how far to trust them.
 KEPT_OUT = 8
 # The mixer's few weights are learnt from one distinct word of so many; counts take all.
 MIXER_SHARE = 4
@@ -393,8 +393,11 @@ def learn_sequences(training: DataFrame) -> tuple[Shipped, np.ndarray]:
         # The surer of two tasks' words wins, whatever order they come in.
         yield from _slices(np.clip(sure, 0, SURE).astype(np.uint32) << np.uint32(WORD_BITS) | np.where(sure > 0, foretold, 0).astype(np.uint32))
 
-    told = training.where(~kept_out).select("text").mapInArrow(remember, "at bigint, part binary")
-    table = Shipped(_gathered(told, size, np.maximum))
+    def told(texts: DataFrame) -> np.ndarray:
+        return _gathered(texts.select("text").mapInArrow(remember, "at bigint, part binary"), size, np.maximum)
+
+    known = told(training.where(~kept_out))
+    table = Shipped(known)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, seen, right = Lexicon(), np.zeros(TRUST_LEVELS, np.int64), np.zeros(TRUST_LEVELS, np.int64)
@@ -412,7 +415,7 @@ def learn_sequences(training: DataFrame) -> tuple[Shipped, np.ndarray]:
     for row in judged.groupBy("level").agg(F.sum("seen").alias("seen"), F.sum("right").alias("right")).collect():
         trust[row["level"]] = (row["right"] + 0.1) / (row["seen"] + 1)
     trust[0] = 0
-    return table, trust
+    return Shipped(np.maximum(known, told(training.where(kept_out)))), trust
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:

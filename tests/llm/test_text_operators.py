@@ -146,6 +146,16 @@ def test_language_model_knows_its_training_text(spark, odd_rows, no_rows):
     assert language_model.score_texts(odd_rows, no_rows).where("score < 0").count() == odd_rows.count()
 
 
+def test_every_training_text_foretells_its_words(spark):
+    texts = [prose(500 + n, 50) for n in range(40)]
+    table, _ = language_model.learn_sequences(spark.createDataFrame([*enumerate(texts)], SCHEMA))
+    lexicon = language_model.Lexicon()
+    for text in texts:
+        _, numbers, place = lexicon.read([text])
+        hit, _ = language_model.foretell(lexicon.hashes[numbers], place, table.array())
+        assert hit.mean() > 0.8
+
+
 def test_secrets_are_found_where_they_stand():
     automaton = secrets.build_automaton()
     body = "0123456789abcdefghijABCDEFGHIJ"
