@@ -46,8 +46,8 @@ BATCH_WORDS = 20_000
 # The commonest words go to every task with their counts; all others are joined.
 COMMON_WORDS = 500_000
 WORDS_KEPT = 500_000
-# Counts are sent to the tasks in steps of a tenth of their size, a byte each.
-COUNT_STEPS = 2 ** (np.arange(256) / 8) - 1
+# Counts are sent to the tasks in steps of a tenth of their size, up to the largest 64-bit number.
+COUNT_STEPS = 2 ** (np.arange(8 * 64 + 1) / 8) - 1
 WORD_END, TEXT_END = b" ", b"\n"
 # Preceding words of each context that foretells a word, and the bits of its table's rows.
 PAST = ((3, 22), (1, 18))
@@ -140,7 +140,7 @@ def _count_bits(words: list[bytes], times: np.ndarray, counts: np.ndarray) -> No
 
 
 def _in_steps(counts: np.ndarray) -> np.ndarray:
-    return np.rint(8 * np.log2(counts + 1.0)).clip(0, 255).astype(np.uint8)
+    return np.rint(8 * np.log2(counts + 1.0)).astype(np.uint16)
 
 
 def _inputs(rows: list[np.ndarray], bit: np.ndarray, counts: np.ndarray, leave_out: int):
@@ -237,21 +237,24 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def _gathered(tables: DataFrame, size: int, combine: np.ufunc) -> np.ndarray:
-    """One array of ``size`` numbers made of the partial ones that tasks yield as ``at, part``."""
+def _gathered(tables: DataFrame, size: int, combine: np.ufunc, kind: type = np.uint32, finish=np.asarray) -> np.ndarray:
+    """One array of ``size`` numbers made of the partial ones of ``kind`` that tasks yield as ``at, part``.
+
+    ``finish`` is applied to the combined numbers before they leave the tasks.
+    """
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, part in zip(batch.column("at").to_pylist(), batch.column("part")):
-                part = np.frombuffer(part.as_py(), np.uint32)
+                part = np.frombuffer(part.as_py(), kind)
                 joined[at] = combine(joined[at], part) if at in joined else part
         for at, part in joined.items():
-            yield pa.RecordBatch.from_pydict({"at": pa.array([at]), "part": pa.array([part.tobytes()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"at": pa.array([at]), "part": pa.array([finish(part).tobytes()], pa.binary())})
 
-    whole = np.zeros(size, np.uint32)
+    whole = finish(np.zeros(size, kind))
     for row in tables.repartition(8, "at").mapInArrow(join_parts, "at bigint, part binary").toLocalIterator():
-        part = np.frombuffer(row["part"], np.uint32)
+        part = np.frombuffer(row["part"], whole.dtype)
         whole[row["at"] : row["at"] + len(part)] = part
     return whole
 
@@ -268,17 +271,17 @@ def fit_language_model(counted: DataFrame, distinct: int) -> MixingModel:
     shape = (len(ORDERS), 1 << TABLE_BITS, 2)
 
     def partial_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.uint32)
+        counts = np.zeros(shape, np.uint64)
         for batch in batches:
             times = batch.column("times").to_numpy()
             for begin in range(0, len(times), BATCH_WORDS):
                 words = batch.column("word").slice(begin, BATCH_WORDS).to_pylist()
-                _count_bits(words, times[begin : begin + BATCH_WORDS].astype(np.uint32), counts)
+                _count_bits(words, times[begin : begin + BATCH_WORDS].astype(np.uint64), counts)
         yield from _slices(counts.reshape(-1))
 
     spread = counted.repartition(max(1, -(-distinct // WORDS_PER_TASK)), "word")
     tables = spread.mapInArrow(partial_tables, "at bigint, part binary")
-    counts = _in_steps(_gathered(tables, int(np.prod(shape)), np.add)).reshape(shape)
+    counts = _gathered(tables, int(np.prod(shape)), np.add, np.uint64, _in_steps).reshape(shape)
     shipped = Shipped(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,6 +156,13 @@ def test_every_training_text_foretells_its_words(spark):
         assert hit.mean() > 0.8
 
 
+def test_word_counts_beyond_32_bits_are_kept(spark):
+    counted = spark.createDataFrame([(b"one", 3_000_000_000), (b"two", 3_000_000_000)], "word BINARY, times BIGINT")
+    counts = language_model.fit_language_model(counted, 2).counts
+    # Both words begin with the same bit.
+    assert language_model.COUNT_STEPS[counts.max()] == pytest.approx(6_000_000_000, rel=0.1)
+
+
 def test_secrets_are_found_where_they_stand():
     automaton = secrets.build_automaton()
     body = "0123456789abcdefghijABCDEFGHIJ"
