@@ -37,8 +37,8 @@ from linkrank.llm.samples import fold
 from linkrank.sources.tables import read_table
 
 # Bytes of each predictor's context; 0 is the whole word so far.
-ORDERS = (0, 4, 2)
-TABLE_BITS = 20
+ORDERS = (0, 4, 3, 2, 1)
+TABLE_BITS = 21
 GATES, LEVELS = 64, 33
 WORDS_PER_TASK = 250_000
 SLICE = 1 << 17
@@ -57,8 +57,6 @@ SURENESS = np.array([0, 1, 2, 5, 17])
 TRUST_LEVELS = len(SURENESS) ** 2 * 4
 # One training document of so many joins these tables last, to see before how far to trust them.
 KEPT_OUT = 8
-# The mixer's few weights are learnt from one distinct word of so many; counts take all.
-MIXER_SHARE = 4
 DOCS_AT_ONCE = 500
 
 
@@ -296,8 +294,7 @@ def fit_language_model(counted: DataFrame, distinct: int) -> MixingModel:
             )
 
     weights, refined, total = np.zeros((GATES, len(ORDERS) + 1)), np.zeros((GATES, LEVELS, 2)), 0.0
-    taught = spread.where(F.pmod(F.xxhash64("word"), F.lit(MIXER_SHARE)) == 0)
-    for row in taught.mapInArrow(learn, "share double, weights binary, refined binary").collect():
+    for row in spread.mapInArrow(learn, "share double, weights binary, refined binary").collect():
         weights += row["share"] * np.frombuffer(row["weights"]).reshape(weights.shape)
         refined += np.frombuffer(row["refined"]).reshape(refined.shape)
         total += row["share"]

@@ -163,6 +163,14 @@ def test_word_counts_beyond_32_bits_are_kept(spark):
     assert language_model.COUNT_STEPS[counts.max()] == pytest.approx(6_000_000_000, rel=0.1)
 
 
+def test_refinement_learns_from_every_word(spark):
+    words = sorted({w.encode() for w in prose(9, 60).split()})
+    counted = spark.createDataFrame([(w, 2) for w in words], "word BINARY, times BIGINT")
+    refined = language_model.fit_language_model(counted, len(words)).refined
+    # Eight bits for each byte and for the end of the word, twice.
+    assert refined.sum() == sum(16 * (len(w) + 1) for w in words)
+
+
 def test_secrets_are_found_where_they_stand():
     automaton = secrets.build_automaton()
     body = "0123456789abcdefghijABCDEFGHIJ"
