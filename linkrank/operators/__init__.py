@@ -1,11 +1,15 @@
 """Graph operators: DataFrame in, DataFrame out, all built from Spark built-ins."""
 
+from linkrank.operators.adjacency import link_lists, links_of_page, rank_link_lists
 from linkrank.operators.feed import (
+    crawl_frontier,
+    daily_link_sketches,
     daily_quality,
     dedup_replays,
     feed_pairs,
     merge_feed_links,
     new_pages,
+    rolling_distinct_links,
 )
 from linkrank.operators.generate import generate_links, rejected_specs, valid_specs
 from linkrank.operators.graph import (
@@ -22,6 +26,9 @@ from linkrank.operators.graph import (
     vertex_count,
     vertices,
 )
+from linkrank.operators.neighbours import link_cores, neighbour_pairs, page_triangles
+from linkrank.operators.hubs import hubs_and_authorities
+from linkrank.operators.paths import click_depth
 from linkrank.operators.positions import average_positions, with_positions
 from linkrank.operators.quality import (
     clean_edges,
@@ -46,6 +53,7 @@ from linkrank.operators.ranking import (
     prepare_graph,
     propagate,
     rank_convergence,
+    rank_graph,
     rank_mass_trace,
     run_rounds,
     validate_parameters,
@@ -61,6 +69,7 @@ from linkrank.operators.reports import (
     rank_summary,
     rank_vs_inlinks,
     sorted_ranks,
+    top_page_referrers,
     top_pages,
 )
 from linkrank.operators.stats import (

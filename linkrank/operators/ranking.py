@@ -43,7 +43,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import DAMPING, FROM, ITERATIONS, TO, damped_rank
@@ -181,10 +181,20 @@ def propagate(
     ``inflow_scale`` multiplies every contribution (used to re-weight a
     sampled graph); at 1.0 the arithmetic is exactly the recurrence.
     """
-    r = ranks.select(F.col("page_id").alias("src_page"), "rank")
     share = F.col("rank") * F.col("occurrences") / F.col("num_links")
     if inflow_scale != 1.0:
         share = share * F.lit(float(inflow_scale))
+    return received(graph, ranks, share).select(
+        "page_id", damped_rank(F.col("total_contribution"), damping).alias("rank")
+    )
+
+
+def received(graph: RankGraph, ranks: DataFrame, share: Column) -> DataFrame:
+    """``page_id, total_contribution`` of every page: ``share`` summed over the links into it.
+
+    ``share`` is made of a link's ``occurrences``, its source's ``num_links`` and ``rank``.
+    """
+    r = ranks.select(F.col("page_id").alias("src_page"), "rank")
     share = share.alias("contribution")
     parts = [
         graph.links.join(r.hint("shuffle_hash"), F.col(FROM) == F.col("src_page")).select(
@@ -203,14 +213,10 @@ def propagate(
             )
         )
     parts.append(graph.pages.select("page_id", F.lit(0.0).alias("contribution")))
-    received = parts[0]
+    incoming = parts[0]
     for part in parts[1:]:
-        received = received.unionByName(part)
-    return (
-        received.groupBy("page_id")
-        .agg(F.sum("contribution").alias("total_contribution"))
-        .select("page_id", damped_rank(F.col("total_contribution"), damping).alias("rank"))
-    )
+        incoming = incoming.unionByName(part)
+    return incoming.groupBy("page_id").agg(F.sum("contribution").alias("total_contribution"))
 
 
 def checkpoint_round(_: int, ranks: DataFrame) -> DataFrame:
@@ -265,6 +271,26 @@ def pagerank(
     """
     validate_parameters(num_iterations, damping)
     graph = prepare_graph(edges, num_partitions=num_partitions, hot_degree=hot_degree)
+    try:
+        return rank_graph(
+            graph, num_iterations, damping, start=start, on_round=on_round, inflow_scale=inflow_scale, checkpoint_every=checkpoint_every
+        )
+    finally:
+        graph.release()
+
+
+def rank_graph(
+    graph: RankGraph,
+    num_iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+    *,
+    start: DataFrame | None = None,
+    on_round: RoundHook | None = None,
+    inflow_scale: float = 1.0,
+    checkpoint_every: int | None = None,
+) -> DataFrame:
+    """``pagerank`` of a graph that is already laid out; the caller releases it."""
+    validate_parameters(num_iterations, damping)
     if on_round is None:
         every = checkpoint_every or (
             CHECKPOINT_EVERY_WITH_HOT if graph.hot_links is not None else CHECKPOINT_EVERY
@@ -275,15 +301,10 @@ def pagerank(
                 return checkpoint_round(t, ranks)
             return ranks
 
-    try:
-        ranks = initial_ranks(graph.pages, start)
-        if num_iterations == 0:
-            return on_round(0, ranks)
-        return run_rounds(
-            graph, num_iterations, damping, start=ranks, on_round=on_round, inflow_scale=inflow_scale
-        )
-    finally:
-        graph.release()
+    ranks = initial_ranks(graph.pages, start)
+    if num_iterations == 0:
+        return on_round(0, ranks)
+    return run_rounds(graph, num_iterations, damping, start=ranks, on_round=on_round, inflow_scale=inflow_scale)
 
 
 def rank_mass_trace(

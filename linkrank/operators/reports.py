@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions import DAMPING, floor_rank
-from linkrank.operators.graph import in_degrees, vertices
+from linkrank.functions import DAMPING, FROM, TO, floor_rank
+from linkrank.operators.graph import in_degrees, normalize_edges, out_degrees, vertices
 from linkrank.operators.positions import with_positions
+from linkrank.session import stored
 
 TOP_K = 20
+REFERRERS = 10
 SHARE_CUTS = (1, 10, 100, 1000)
 
 
@@ -136,6 +138,32 @@ def rank_vs_inlinks(ranks: DataFrame, edges: DataFrame, k: int = TOP_K) -> DataF
     )
 
 
+def top_page_referrers(ranks: DataFrame, edges: DataFrame, k: int = TOP_K, referrers: int = REFERRERS) -> DataFrame:
+    """For each of the top ``k`` pages, the pages that pass it the most rank.
+
+    Returns ``page_id, from_page, links, contribution, share`` for at most ``referrers`` a page,
+    ties by lower ``from_page``.  ``share`` is the part of what all referrers with a rank pass on.
+
+    Links are counted for the ``k`` pages only.  Every task keeps the best referrers of a page
+    before they meet, so a home page that everything links to stays spread over the tasks.
+    """
+    top = top_pages(ranks, k).select(F.col("page_id").alias(TO))
+    links = normalize_edges(edges).join(F.broadcast(top), TO, "left_semi").groupBy(FROM, TO).agg(F.count(F.lit(1)).alias("links"))
+    sources = out_degrees(edges).join(ranks.select(F.col("page_id").alias(FROM), "rank"), FROM)
+    passed = stored(
+        links.join(sources, FROM).select(
+            F.col(TO).alias("page_id"), FROM, "links", (F.col("links") * F.col("rank") / F.col("num_links")).alias("contribution")
+        ),
+        "referrers",
+    )
+    totals = passed.groupBy("page_id").agg(F.sum("contribution").alias("total"))
+    best = Window.partitionBy("page_id").orderBy(F.col("contribution").desc(), F.col(FROM))
+    leading = passed.withColumn("place", F.row_number().over(best)).where(F.col("place") <= referrers)
+    share = F.when(F.col("total") != 0, F.col("contribution") / F.col("total")).alias("share")
+    # One total for each of the k pages.
+    return leading.join(F.broadcast(totals), "page_id").select("page_id", FROM, "links", "contribution", share)
+
+
 def avg_rank_by_inlinks(ranks: DataFrame, edges: DataFrame) -> DataFrame:
     """Per in-link count (0 included): mean rank and number of ranked pages, ascending."""
     return (

@@ -175,3 +175,22 @@ FROM g LEFT JOIN ie USING (page_id), m
 WHERE g.page_id NOT IN (SELECT page_id FROM saved_ranks)
 """
 )
+
+
+def top_page_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the 20 highest-ranked pages, the ten pages that pass each the most rank."""
+    return ops.top_page_referrers(ranks_of(spark, data_dir), edges_of(spark, data_dir))
+
+
+TOP_PAGE_REFERRERS_SQL = """
+WITH e AS (SELECT from_page, to_page FROM page_links WHERE from_page IS NOT NULL AND to_page IS NOT NULL),
+n AS (SELECT from_page, count(*) AS num_links FROM e GROUP BY from_page),
+top AS (SELECT page_id FROM saved_ranks ORDER BY rank DESC, page_id LIMIT 20),
+c AS (SELECT e.to_page AS page_id, e.from_page, count(*) AS links,
+             count(*) * any_value(r.rank) / any_value(n.num_links) AS contribution
+      FROM e JOIN top ON top.page_id = e.to_page JOIN n USING (from_page)
+      JOIN saved_ranks r ON r.page_id = e.from_page GROUP BY 1, 2)
+SELECT page_id, from_page, links, contribution,
+       contribution / nullif(sum(contribution) OVER (PARTITION BY page_id), 0) AS share
+FROM c QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY contribution DESC, from_page) <= 10
+"""

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,3 +68,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in root:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table under the shared folder and read back.
+
+    Cuts the lineage of iterative jobs like a checkpoint, and tells Spark the table's size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

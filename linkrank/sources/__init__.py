@@ -1,5 +1,6 @@
 """Edge, rank, feed and generator-spec tables: readers, ranged reads and sinks."""
 
+from linkrank.sources.catalog import named_links, replace_named_table, store_links, store_ranks
 from linkrank.sources.ranged import (
     read_edges_ranged,
     slice_bounds,
@@ -41,6 +42,7 @@ __all__ = [
     "WriteCheckError",
     "WriteResult",
     "edge_stats",
+    "named_links",
     "read_back",
     "read_edges",
     "read_edges_ranged",
@@ -48,6 +50,7 @@ __all__ = [
     "read_ranks",
     "read_specs",
     "read_table",
+    "replace_named_table",
     "replace_table",
     "require_rows",
     "row_counts",
@@ -55,6 +58,8 @@ __all__ = [
     "slice_bounds",
     "source_bounds",
     "source_slices",
+    "store_links",
+    "store_ranks",
     "table_path",
     "write_edges",
     "write_ranks",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import FROM, TO
-from linkrank.sources.tables import EmptySourceError, edge_stats, read_edges, require_rows
+from linkrank.sources.tables import EmptySourceError, edge_stats, read_edges
 
 # Shape of the default slicing: at most ten slices, each at least 100 ids wide.
 DEFAULT_MAX_SLICES = 10
@@ -76,9 +76,9 @@ def read_edges_ranged(
 ) -> DataFrame:
     """Read every row with a non-null source exactly once, in parallel.
 
-    Files are read in one scan, which Spark splits by their size.  With ``jdbc_url`` the
-    table is read over JDBC with one predicate per key range, and the ranges cover the
-    table's own smallest to largest source id.  A table without rows is an error.
+    The bounds are the table's own smallest and largest source id.  Files are read between them
+    in one scan, which Spark splits by size.  With ``jdbc_url`` the table is read over JDBC with
+    one predicate for each range of ids between the bounds.  A table without rows is an error.
     """
     if jdbc_url is not None:
         # The profile runs inside the database; only one row comes back.
@@ -101,7 +101,12 @@ def read_edges_ranged(
 
     if num_slices is not None and num_slices < 1:
         raise ValueError("num_slices must be at least 1")
-    return require_rows(read_edges(spark, path), f"edge table {path}").where(F.col(FROM).isNotNull())
+    edges = read_edges(spark, path)
+    bounds = edge_stats(edges).first()
+    if not bounds["total_rows"]:
+        raise EmptySourceError(f"edge table {path} has no rows")
+    # Without any source, both bounds are null and no row lies between them.
+    return edges.where(F.col(FROM).between(bounds["min_page"], bounds["max_page"]))
 
 
 def source_slices(spark: SparkSession, edges: DataFrame, num_slices: int | None = None) -> DataFrame:

@@ -40,6 +40,8 @@ CASES = [
     (feed.feed_daily_quality, feed.FEED_DAILY_QUALITY_SQL, False),
     (feed.feed_new_pages, feed.FEED_NEW_PAGES_SQL, False),
     (feed.feed_merge_into_links, feed.FEED_MERGE_INTO_LINKS_SQL, False),
+    (feed.crawl_frontier, feed.CRAWL_FRONTIER_SQL, False),
+    (rank_reports.top_page_referrers, rank_reports.TOP_PAGE_REFERRERS_SQL, False),
 ]
 
 
@@ -63,3 +65,18 @@ def test_rank_convergence_matches_sql(spark, scale):
     folder = data_dir(scale)
     got = [tuple(r) for r in ranking.rank_convergence(spark, folder).collect()]
     assert_same_rows(got, duck_rows(folder, ranking.RANK_CONVERGENCE_SQL), rel=1e-6)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rolling_distinct_links_are_close(spark, scale):
+    folder = data_dir(scale)
+    want = duck_rows(folder, """
+        WITH f AS (SELECT DISTINCT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, from_page, to_page
+                   FROM link_feed WHERE from_page IS NOT NULL AND to_page IS NOT NULL)
+        SELECT d.day, count(DISTINCT (from_page, to_page)) FILTER (f.day > d.day - 7), count(DISTINCT (from_page, to_page))
+        FROM (SELECT DISTINCT day FROM f) d JOIN f ON f.day <= d.day GROUP BY 1""")
+    got = {r[0]: r for r in feed.feed_rolling_distinct_links(spark, folder).collect()}
+    assert len(got) == len(want)
+    for day, week, total in want:
+        assert got[day][1] == pytest.approx(week, rel=0.05) and got[day][2] == pytest.approx(total, rel=0.05)
+    assert got[min(got)][1] == got[min(got)][2]
