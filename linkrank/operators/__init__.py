@@ -28,7 +28,7 @@ from linkrank.operators.graph import (
 )
 from linkrank.operators.neighbours import link_cores, neighbour_pairs, page_triangles
 from linkrank.operators.hubs import hubs_and_authorities
-from linkrank.operators.paths import click_depth
+from linkrank.operators.paths import click_depth, site_structure
 from linkrank.operators.positions import average_positions, with_positions
 from linkrank.operators.quality import (
     clean_edges,

@@ -87,9 +87,26 @@ def test_hubs_and_authorities_match_matrix_products(spark, hot_degree):
     assert_same_rows(got, [(p, hub[p] / size[0], authority[p] / size[1]) for p in pages])
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_site_structure_matches_brute_force(spark, seed):
+    # Two rings, one leading to the other, beside random links.
+    rings = [(n, 60 + (n - 59) % 6) for n in range(60, 66)] + [(n, 70 + (n - 69) % 6) for n in range(70, 76)] + [(60, 70), (75, 90), (91, 60)]
+    pairs = random_links(seed, pages=40, links=60) + rings
+    reach = {page: {page} for pair in whole(pairs) for page in pair}
+    for _ in reach:
+        for a, b in whole(pairs):
+            reach[a] |= reach[b]
+    component = {p: min(q for q in reach[p] if p in reach[q]) for p in reach}
+    size = {c: list(component.values()).count(c) for c in component.values()}
+    core = min(size, key=lambda c: (-size[c], c))
+    region = {p: "core" if c == core else "upstream" if core in reach[p] else "downstream" if p in reach[core] else "apart" for p, c in component.items()}
+    got = ops.site_structure(edges_df(spark, pairs)).collect()
+    assert {tuple(r) for r in got} == {(p, c, size[c], region[p]) for p, c in component.items()} and len(got) == len(reach)
+
+
 def test_graphs_without_links(spark):
     none = edges_df(spark, [(None, 1)])
-    for job in (ops.click_depth, ops.page_triangles, ops.link_cores, ops.hubs_and_authorities):
+    for job in (ops.click_depth, ops.page_triangles, ops.link_cores, ops.hubs_and_authorities, ops.site_structure):
         assert job(none).count() == 0
 
 
