@@ -1,6 +1,7 @@
 """Graph operators: DataFrame in, DataFrame out, all built from Spark built-ins."""
 
 from linkrank.operators.adjacency import link_lists, links_of_page, rank_link_lists
+from linkrank.operators.convergence import converged_ranks, updated_ranks
 from linkrank.operators.feed import (
     crawl_frontier,
     daily_link_sketches,
@@ -8,6 +9,7 @@ from linkrank.operators.feed import (
     dedup_replays,
     feed_pairs,
     merge_feed_links,
+    new_feed_links,
     new_pages,
     rolling_distinct_links,
 )
