@@ -33,10 +33,12 @@ def with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
 
     Few ids are broadcast, so the texts stay where they are; more are joined by shuffle.
     """
-    ids = ids.toDF("id_in_list")
+    # Longer than any column of the rows, so it can't be one of them.
+    listed = "listed_" + max(rows.columns, key=len)
+    ids = ids.toDF(listed)
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return rows.join(ids, F.col("doc_id") == F.col("id_in_list"), how)
+    return rows.join(ids, F.col("doc_id") == F.col(listed), how)
 
 
 def discard(df: DataFrame) -> None:

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from linkrank.llm.samples import fold, labelled_sample, logistic_fit
 from linkrank.sources.tables import read_table
 
-# Bounds of the labelled sample: texts of each class and characters of each text.
+# Labelled texts of each class that a model learns from.
 SAMPLE_ROWS = 3000
-SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 1 << 17
 BLOCK_BYTES = 512
 LEVEL = 3
@@ -125,7 +124,6 @@ def fit_on_tables(documents: DataFrame, labels: DataFrame) -> QualityModel:
             labels.where(fold("doc_id", 3) != 1),
             "quality",
             rows_per_class=SAMPLE_ROWS,
-            excerpt_chars=SAMPLE_CHARS,
         )
     )
 

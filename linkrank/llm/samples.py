@@ -11,21 +11,11 @@ def fold(doc_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds
 
 
-def labelled_sample(
-    documents: DataFrame,
-    labels: DataFrame,
-    label: str,
-    *,
-    rows_per_class: int,
-    excerpt_chars: int,
-) -> tuple[list[str], list[int]]:
-    """At most ``rows_per_class`` texts of each class of ``labels.<label>``, with their classes.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, *, rows_per_class: int) -> tuple[list[str], list[int]]:
+    """At most ``rows_per_class`` whole texts of each class of ``labels.<label>``, with their classes.
 
-    Rows are picked by a hash of the id, so the sample does not depend on the
-    order of the tables.  A text longer than ``excerpt_chars`` contributes one
-    excerpt of that length from a hashed position; with both bounds the sample
-    that reaches the driver never exceeds ``2 * rows_per_class * excerpt_chars``
-    characters.  Null texts, null labels and repeated ids are left out.
+    Rows are picked by a hash of the id, so the sample does not depend on the order of the
+    tables.  Null texts, null labels and repeated ids are left out.
     """
     picked = None
     for value in (0, 1):
@@ -37,16 +27,15 @@ def labelled_sample(
             .limit(rows_per_class)
         )
         picked = rows if picked is None else picked.unionByName(rows)
-    spare = F.greatest(F.lit(1), F.length("text") - F.lit(excerpt_chars - 1))
-    start = (F.lit(1) + F.pmod(F.xxhash64("doc_id"), spare)).cast("int")
     rows = (
         documents.where(F.col("text").isNotNull())
+        .select("doc_id", "text")
         .join(F.broadcast(picked), F.col("doc_id") == F.col("picked_id"))
-        .select("doc_id", "picked_label", F.substring(F.col("text"), start, F.lit(excerpt_chars)).alias("excerpt"))
+        .select("doc_id", "picked_label", "text")
         .collect()
     )
-    rows.sort(key=lambda r: (r["doc_id"], r["excerpt"]))
-    return [r["excerpt"] for r in rows], [r["picked_label"] for r in rows]
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    return [r["text"] for r in rows], [r["picked_label"] for r in rows]
 
 
 def logistic_fit(x, y, *, steps: int = 60, ridge: float = 1e-3):

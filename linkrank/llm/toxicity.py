@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from linkrank.llm.samples import fold, labelled_sample
 from linkrank.sources.tables import read_table
 
-# Bounds of the labelled sample: texts of each class and characters of each text.
+# Labelled texts of each class that a model learns from.
 SAMPLE_ROWS = 2500
-SAMPLE_CHARS = 2000
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 RUN_WORDS = 4
@@ -171,7 +170,6 @@ def fit_on_tables(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
             labels.where(fold("doc_id", 3) != 1),
             "toxic",
             rows_per_class=SAMPLE_ROWS,
-            excerpt_chars=SAMPLE_CHARS,
         )
     )
 

@@ -18,7 +18,7 @@ from linkrank.llm import (
     toxicity,
     warc,
 )
-from linkrank.llm.components import connected_components, discard, saved
+from linkrank.llm.components import connected_components, discard, saved, with_ids
 
 SCHEMA = "doc_id BIGINT, text STRING"
 
@@ -229,6 +229,20 @@ def test_classifiers_tell_new_texts_apart(spark, monkeypatch):
     assert all((r["score"] >= 0.5) == (r["doc_id"] == 1) for r in scored)
 
 
+def test_good_documents_are_kept_with_columns_of_any_name(spark):
+    # Digits and repeats stand for bad writing.
+    rows = [(n, prose(n, 40) if n % 2 else f"click 000 buy 111 now {n} " * 9, n) for n in range(200)]
+    rows += [(900, None, 0), (901, prose(901, 40), None), (901, prose(901, 40), None)]
+    documents = spark.createDataFrame(rows, f"{SCHEMA}, picked_id BIGINT").selectExpr("*", "'kept' AS id_in_list")
+    labels = documents.where("doc_id < 150").selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS quality")
+    kept = quality.keep_good_documents(documents, labels)
+    assert kept.columns == documents.columns
+    assert {r["doc_id"] for r in kept.where("text IS NOT NULL").collect()} == {n for n in range(200) if n % 2} | {901}
+    assert kept.where("doc_id = 901").count() == 2
+    assert with_ids(documents, labels.select("doc_id"), "left_anti").count() == 53
+    assert quality.keep_good_documents(documents.limit(0), labels).count() == 0
+
+
 def test_archives_store_a_payload_once(spark, scratch):
     page = "<p>é" + "x" * 120
     rows = [(4, "http://a/ b", page), (2, None, page), (9, "u", "short"), (10, "u", "short"), (11, "u", None)]
