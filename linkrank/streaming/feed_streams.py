@@ -15,7 +15,8 @@ stored as what each batch adds and summed when read, so a write is as large as i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from linkrank import operators as ops
 from linkrank.functions import DAMPING, FROM, ITERATIONS, TO, both_ends
 from linkrank.session import hadoop_path
+from linkrank.sources.sinks import write_ranks
 from linkrank.sources.tables import FEED_SCHEMA
 
 LATENESS_LIMIT_SECONDS = 6 * 3600
@@ -70,21 +72,31 @@ def read_batches(spark: SparkSession, table: str, schema: str = FEED_SCHEMA) ->
     return _stored(spark, table, schema).drop(BATCH_COLUMN)
 
 
-def new_observations(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
-    """One row per observation of ``batch`` that no earlier batch had; its id is noted under ``seen``."""
+@contextmanager
+def new_observations(batch: DataFrame, batch_id: int, seen: str) -> Iterator[DataFrame]:
+    """One row per observation of ``batch`` that no earlier batch had; its id is noted under ``seen``.
+
+    The rows are cached for the jobs that read them and released at the end of the block.
+    """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["feed_id"]).withColumn("arrival_day", F.to_date("received_at")).persist()
-    # At most one value per day of the feed.
-    days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
-    earlier = _stored(spark, seen, "feed_id BIGINT, arrival_day DATE").where(
-        (F.col(BATCH_COLUMN) < batch_id) & (F.col("arrival_day").isin(days) | F.col("arrival_day").isNull())
-    )
-    known = earlier.select(F.col("feed_id").alias("known_id"))
-    fresh = rows.join(known, F.col("feed_id").eqNullSafe(F.col("known_id")), "left_anti")
-    fresh.select("feed_id", "arrival_day").write.partitionBy("arrival_day").mode("overwrite").parquet(
-        _batch_dir(seen, batch_id)
-    )
-    return fresh.drop("arrival_day")
+    fresh = None
+    try:
+        # At most one value per day of the feed.
+        days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+        earlier = _stored(spark, seen, "feed_id BIGINT, arrival_day DATE").where(
+            (F.col(BATCH_COLUMN) < batch_id) & (F.col("arrival_day").isin(days) | F.col("arrival_day").isNull())
+        )
+        known = earlier.select(F.col("feed_id").alias("known_id"))
+        fresh = rows.join(known, F.col("feed_id").eqNullSafe(F.col("known_id")), "left_anti").persist()
+        fresh.select("feed_id", "arrival_day").write.partitionBy("arrival_day").mode("overwrite").parquet(
+            _batch_dir(seen, batch_id)
+        )
+        yield fresh.drop("arrival_day")
+    finally:
+        if fresh is not None:
+            fresh.unpersist()
+        rows.unpersist()
 
 
 def _run(feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool):
@@ -108,10 +120,9 @@ def _keep_additions(
     """Write what the new observations of each micro-batch add to each of ``tables``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_observations(batch, batch_id, f"{checkpoint}/seen").persist()
-        for table, additions in tables.items():
-            additions(fresh).write.mode("overwrite").parquet(_batch_dir(table, batch_id))
-        fresh.unpersist()
+        with new_observations(batch, batch_id, f"{checkpoint}/seen") as fresh:
+            for table, additions in tables.items():
+                additions(fresh).write.mode("overwrite").parquet(_batch_dir(table, batch_id))
 
     return _run(feed_stream(spark, source, max_files_per_trigger), write, checkpoint, available_now)
 
@@ -272,8 +283,12 @@ def refresh_ranks(
         extra = _stored(spark, added, pair_schema)
         if upto is not None:
             extra = extra.where(F.col(BATCH_COLUMN) <= upto)
-        merged = base.unionByName(extra.select(FROM, TO))
-        ops.pagerank(merged, num_iterations, damping).write.mode("overwrite").parquet(target)
+        ranks = ops.pagerank(base.unionByName(extra.select(FROM, TO)), num_iterations, damping)
+        if target == ranks_table:
+            # Readers find the old ranks until the new ones are complete.
+            write_ranks(ranks, target)
+        else:
+            ranks.write.mode("overwrite").parquet(target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = _stored(spark, added, pair_schema).where(F.col(BATCH_COLUMN) < batch_id)

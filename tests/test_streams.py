@@ -122,3 +122,15 @@ def test_refresh_with_an_empty_feed_ranks_the_link_table(spark, scratch):
     spark.createDataFrame([], FEED_SCHEMA).write.parquet(feed)
     fs.refresh_ranks(spark, links, feed, added, ranks, ckpt)
     assert {r["page_id"] for r in spark.read.parquet(ranks).collect()} == {1, 2}
+    # A later run swaps the table; the old ranks stay beside it.
+    fs.refresh_ranks(spark, links, feed, added, ranks, ckpt)
+    assert [name for name in os.listdir(scratch) if name.startswith("ranks.replaced-")]
+
+
+def test_batches_release_their_cached_rows(spark, scratch):
+    feed, degrees, ckpt = (os.path.join(scratch, n) for n in ("feed", "degrees", "ckpt"))
+    spark.createDataFrame(ALL, FEED_SCHEMA).write.parquet(feed)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    fs.track_in_degree(spark, feed, degrees, ckpt)
+    assert set(cached()) <= before
