@@ -16,7 +16,9 @@ Sampling is rejection sampling with O(1) work per draw: propose
 ``(j + 1) ** -0.5``.  A proposal equal to ``p`` is rejected, which conditions
 the draw on "another page".  Each attempt succeeds with probability about
 one half, so the first ``attempts`` proposals are tried for every draw and a
-further ``extra_attempts`` only for the rare draw that failed them all.
+further ``extra_attempts`` only for the rare draw that failed them all.  If those
+fail as well, the draw takes a proposal among the other pages without a test, so
+none is lost.
 
 Every uniform is a hash of ``(seed, page, slot, attempt)``, so the same spec
 produces the same rows under any partitioning or cluster size.  Pages are
@@ -57,7 +59,7 @@ def _proposal(seed: Column, n: Column, page: Column, slot: Column, attempt) -> C
 
 
 def _draw(seed: Column, n: Column, page: Column, slot: Column, attempts: int, extra: int) -> Column:
-    """First accepted proposal of a draw, or null if all ``attempts + extra`` fail.
+    """First accepted proposal of a draw, or an untested one if all ``attempts + extra`` fail.
 
     The first ``attempts`` proposals are plain expressions inside one
     ``coalesce`` (compiled, evaluated only until one is accepted); the extra
@@ -70,7 +72,10 @@ def _draw(seed: Column, n: Column, page: Column, slot: Column, attempts: int, ex
             lambda a: _proposal(seed, n, page, slot, a),
         )
         first.append(F.get(F.filter(tried, lambda x: x.isNotNull()), 0))
-    return F.coalesce(*first)
+    last, _ = hash_uniform_pair(seed, page, slot, F.lit(0))
+    other = F.floor((n - 1).cast("double") * last * last).cast("bigint")
+    # Numbers from the page's own on stand for the pages after it.
+    return F.coalesce(*first, F.when(other >= page, other + 1).otherwise(other))
 
 
 def generate_links(
@@ -144,11 +149,9 @@ def generate_links(
             extra_attempts,
         ).alias("dest"),
     )
-    # The null test runs after the aggregation so the draw is computed once.
     return (
         picked.groupBy("spec_id", "chunk", "page", "dest")
         .count()
-        .where(F.col("dest").isNotNull())
         .select(
             F.col("spec_id").cast("bigint").alias("spec_id"),
             F.col("page").cast("int").alias("from_page"),

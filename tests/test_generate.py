@@ -52,3 +52,10 @@ def test_rejects_min_above_max(spark):
     assert [r["spec_id"] for r in rejected_specs(specs).collect()] == [1]
     assert generate_links(specs).where("spec_id = 1").count() == 0
     assert generate_links(specs).where("spec_id = 2").count() > 0
+
+
+def test_a_draw_whose_attempts_all_fail_still_gives_a_link(spark):
+    specs = spark.createDataFrame([(1, 6, 3, 3, 1), (2, 2, 1, 1, 1)], SPEC_SCHEMA)
+    links = [tuple(r) for r in generate_links(specs, attempts=0, extra_attempts=0).collect()]
+    assert {(spec, page) for spec, page, _ in links} == {(1, n) for n in range(6)} | {(2, 0), (2, 1)}
+    assert all(a != b and 0 <= b < (6 if spec == 1 else 2) for spec, a, b in links)
