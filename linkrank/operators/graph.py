@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import FROM, TO, both_ends
+from linkrank.session import stored
 
 # Per-source values of at most this many hot sources are ever broadcast.
 MAX_HOT_SOURCES = 1_000_000
@@ -156,10 +157,11 @@ def edges_with_degree(edges: DataFrame, hot_degree: int | None = None) -> DataFr
     """Each edge row with ``num_links``, the out-link count of its source.
 
     A link farm's rows are not gathered into one join task: sources above
-    the hot threshold get their degree through a bounded broadcast.
+    the hot threshold get their degree through a bounded broadcast.  Degrees are
+    counted once and stored, for the search for such sources and for the join.
     """
     clean = normalize_edges(edges)
-    degrees = clean.groupBy(FROM).agg(F.count(F.lit(1)).alias("num_links"))
+    degrees = stored(out_degrees(edges), "degrees")
     hot = hot_sources(degrees, hot_degree)
     return join_source_table(clean, degrees, hot).select(FROM, TO, "num_links")
 

@@ -53,8 +53,9 @@ from linkrank.operators.graph import (
     hot_sources,
     join_source_table,
     normalize_edges,
+    out_degrees,
 )
-from linkrank.session import ensure_checkpoint_dir
+from linkrank.session import ensure_checkpoint_dir, stored
 
 # Rounds between checkpoints of the ranks.  Hot sources read the ranks twice
 # per round, so their plans are cut more often to keep plans small.
@@ -375,10 +376,11 @@ def contributions(edges: DataFrame, ranks: DataFrame, hot_degree: int | None = N
 
     One output row per edge row (repeats keep their multiplicity).  Degree
     and rank meet per source first (one row per source), then join the edge
-    rows once, with hot sources served from a bounded broadcast.
+    rows once, with hot sources served from a bounded broadcast.  Degrees are
+    counted once and stored.
     """
     clean = normalize_edges(edges)
-    degrees = clean.groupBy(FROM).agg(F.count(F.lit(1)).alias("num_links"))
+    degrees = stored(out_degrees(edges), "degrees")
     per_source = degrees.join(ranks.select(F.col("page_id").alias(FROM), "rank"), FROM)
     hot = hot_sources(degrees, hot_degree)
     return join_source_table(clean, per_source, hot).select(
