@@ -2,18 +2,20 @@
 
 Two documents link when their sets of word n-grams have a Jaccard similarity of at
 least ``threshold`` percent.  The join is a sparse product of the document-by-n-gram
-matrix with itself, cut down in four ways that lose no link:
+matrix with itself.  Blocks of n-grams are multiplied apart, the overlap counts of each
+pair of documents are added up over all blocks, and pairs whose count is below what their
+sizes ask for are dropped before any full set is read.  Nothing is lost by what keeps the
+product small:
 
 * documents with equal sets are one row of the matrix (its smallest id stands for all);
 * only the first n-grams of each set, rarest first, take part: sets that are similar
   enough must meet in those.  How common an n-gram is comes from a hashed count over
   all documents, so a passage that thousands of documents share is never looked up
-  unless it is nearly all that a document has;
-* the sizes of two sets and the places where they meet bound what they can have in
-  common; pairs that cannot reach the threshold are dropped before any set is read;
-* in a large group of near copies, members are first compared with a few leaders
-  only.  Pairs within one component add nothing, so just the pairs that still lie in
-  different components are then gone through, all of them.
+  unless it is nearly all that a document has.  All that two sets can share beyond
+  their last counted n-gram is what follows it in both;
+* where many documents meet in an n-gram, each is first compared with one of them only,
+  that with which it has most in common.  Pairs within one component add nothing, so just
+  the pairs that still lie in different components are multiplied, all of them.
 
 The remaining pairs are decided on their full sets.
 """
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components, discard, relabelled, saved, with_ids
@@ -35,6 +37,8 @@ THRESHOLD = 85
 # Entries of the hashed n-gram counts, a table of fixed size whatever the data.
 COUNT_BITS = 20
 COUNT_CHUNK = 1 << 16
+# Documents in more numbers than this meet a leader before they meet each other.
+FEW_DOCUMENTS = 16
 LEADER_ROUNDS = 2
 # Words a task remembers the hashes of; the table starts afresh when full.
 WORDS_KEPT = 1_000_000
@@ -157,11 +161,7 @@ def leading_grams(documents: DataFrame, counts: np.ndarray, words: int, threshol
 
 
 def decide_pairs(pairs: DataFrame, documents: DataFrame, words: int, threshold: int) -> DataFrame:
-    """The rows of ``pairs`` (``a, b`` and more) whose full sets reach the threshold.
-
-    The sets of ``b`` are made where the texts are and travel to ``a`` once, so ``a`` had
-    better be the side with fewer documents.
-    """
+    """The rows of ``pairs`` (``a, b``) whose full sets reach the threshold."""
 
     @F.arrow_udf("binary")
     def full_set(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -178,19 +178,61 @@ def decide_pairs(pairs: DataFrame, documents: DataFrame, words: int, threshold:
             out.append(100 * common >= threshold * (len(x) + len(y) - common))
         return pa.array(out, pa.bool_())
 
-    texts = documents.select("doc_id", "text")
-    sets = []
-    for side in ("a", "b"):
-        ids = saved(pairs.select(side).distinct(), "pair-ids")
-        sets.append(saved(with_ids(texts, ids).select(F.col("doc_id").alias(side), full_set("text").alias(f"grams_{side}")), "pair-sets"))
-    found = saved(
-        pairs.join(sets[1], "b").join(sets[0], "a").where(similar("grams_a", "grams_b")).select(*pairs.columns), "similar-pairs"
-    )
-    for part in sets:
+    pairs = saved(pairs, "pairs")
+    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    texts = with_ids(documents.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
+    sets = saved(texts.select("doc_id", full_set("text").alias("grams")), "pair-sets")
+    found = pairs.join(sets.toDF("b", "grams_b"), "b").join(sets.toDF("a", "grams_a"), "a")
+    found = saved(found.where(similar("grams_a", "grams_b")).select("a", "b"), "similar-pairs")
+    for part in (pairs, ids, sets):
         discard(part)
     return found
 
 
+def _sizes_allow(threshold: int) -> Column:
+    return F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * threshold
+
+
+def pairs_with_leaders(meetings: DataFrame, threshold: int, turn: int) -> DataFrame:
+    """``a, b``: each document ``b`` with that leader of its n-grams which it meets most often.
+
+    An n-gram's leader is one of its documents, another in each ``turn``.
+    """
+    leader = F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", F.lit(turn)))
+    leaders = meetings.groupBy("gram").agg(leader.alias("l")).select("gram", "l.*")
+    met = leaders.alias("l").join(meetings.alias("r"), "gram").where(_sizes_allow(threshold) & (F.col("l.component") != F.col("r.component")))
+    overlaps = met.groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b")).agg(F.count(F.lit(1)).alias("common"))
+    return overlaps.groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b")
+
+
+def pairs_apart(meetings: DataFrame, threshold: int) -> DataFrame:
+    """``a, b``: documents of different components whose overlap count leaves the threshold in reach."""
+    # Of two documents in different components, one is outside the main component of their n-gram.
+    mains = meetings.groupBy("gram").agg(
+        F.min_by("component", F.xxhash64("id")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    apart = meetings.join(mains.where("low <> high").select("gram", "main"), "gram")
+    once = (F.col("r.component") == F.col("l.main")) | (F.col("l.id") < F.col("r.id"))
+    met = apart.where("component <> main").alias("l").join(
+        meetings.alias("r"),
+        (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") != F.col("r.component")) & once & _sizes_allow(threshold),
+    )
+    turned = F.col("l.id") > F.col("r.id")
+
+    def end(column: str, first: bool) -> Column:
+        return F.when(turned == F.lit(first), F.col(f"r.{column}")).otherwise(F.col(f"l.{column}"))
+
+    # What follows the last n-gram they meet in is all that a pair can share besides those counted.
+    rest = [end("size", first) - end("place", first) - 1 for first in (True, False)]
+    overlaps = met.groupBy(end("id", True).alias("a"), end("id", False).alias("b")).agg(
+        F.count(F.lit(1)).alias("common"),
+        F.min(rest[0]).alias("rest_a"),
+        F.min(rest[1]).alias("rest_b"),
+        F.max(F.col("l.size") + F.col("r.size")).alias("sizes"),
+    )
+    return overlaps.where((F.col("common") + F.least("rest_a", "rest_b")) * (100 + threshold) >= F.col("sizes") * threshold).select("a", "b")
+
+
 def similar_documents(documents: DataFrame, *, words: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``documents`` (``doc_id, text``).
 
@@ -205,53 +247,26 @@ def similar_documents(documents: DataFrame, *, words: int = WORDS, threshold: in
     # Of equal sets only the owner's is looked at.
     distinct = with_ids(documents.select("doc_id", "text"), owners.select("component_id"))
     leading = saved(leading_grams(distinct, counts, words, threshold), "leading-grams")
-    shared = leading.groupBy("gram").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("gram")
-    meetings = saved(leading.join(shared, "gram").withColumn("component", F.col("id")), "meetings")
+    shared = leading.groupBy("gram").agg(F.count(F.lit(1)).alias("n_documents")).where("n_documents > 1")
+    meetings = saved(leading.join(shared, "gram"), "meetings")
     discard(leading)
 
-    # The most two sets can share, given where they meet, against the least they must.
-    reach = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
-    possible = (
-        (F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * threshold)
-        & (reach * (100 + threshold) >= (F.col("l.size") + F.col("r.size")) * threshold)
-        & (F.col("l.component") != F.col("r.component"))
-    )
-    decided, merged = None, []
-    for turn in range(LEADER_ROUNDS + 1):
-        priority = F.xxhash64("id", F.lit(turn))
-        lead = F.min_by(F.struct("id", "size", "place", "component"), priority)
-        leaders = meetings.groupBy("gram").agg(lead.alias("l")).select("gram", "l.*")
-        if turn < LEADER_ROUNDS:
-            left = leaders
-        else:
-            # Of two documents in different components, one is outside the leader's.
-            outside = leaders.select("gram", F.col("component").alias("main"))
-            left = meetings.join(outside, "gram").where("component <> main").drop("main")
-        pairs = left.alias("l").join(meetings.alias("r"), (F.col("l.gram") == F.col("r.gram")) & possible)
-        pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b"), F.col("l.component").alias("of_a"), F.col("r.component").alias("of_b"))
-        if turn == LEADER_ROUNDS:
-            turned = F.col("a") > F.col("b")
-            pairs = pairs.select(
-                *[F.when(turned, F.col(y)).otherwise(F.col(x)).alias(x) for x, y in (("a", "b"), ("b", "a"), ("of_a", "of_b"), ("of_b", "of_a"))]
-            )
-        pairs = pairs.distinct()
-        if decided is not None:
-            known = decided.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
-            pairs = pairs.join(known, (F.least("a", "b") == F.col("low")) & (F.greatest("a", "b") == F.col("high")), "left_anti")
-        pairs = saved(pairs, "pairs")
-        decided = pairs.select("a", "b") if decided is None else decided.unionByName(pairs.select("a", "b"))
-        found = decide_pairs(pairs, documents, words, threshold)
-        # Components are joined as a whole, so later turns only see what still lies apart.
-        labels = connected_components(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
-        merged.append(labels)
-        if turn < LEADER_ROUNDS:
-            nearer = saved(relabelled(meetings, labels, "component"), "meetings")
-            discard(meetings)
-            meetings = nearer
-
-    for labels in merged:
-        owners = relabelled(owners, labels, "component_id")
-    linked = sets.where("n_shingles > 0").join(saved(owners, "set-components"), "set_key").select("doc_id", "n_shingles", "component_id")
+    links, labels = None, None
+    crowded = meetings.where(F.col("n_documents") > FEW_DOCUMENTS).withColumn("component", F.col("id"))
+    if not crowded.isEmpty():
+        for turn in range(LEADER_ROUNDS):
+            members = crowded if labels is None else relabelled(crowded, labels, "component")
+            found = decide_pairs(pairs_with_leaders(members, threshold, turn), documents, words, threshold)
+            links = found if links is None else links.unionByName(found)
+            labels = connected_components(links)
+    members = meetings.withColumn("component", F.col("id"))
+    if labels is not None:
+        members = saved(relabelled(members, labels, "component"), "members")
+    found = decide_pairs(pairs_apart(members, threshold), documents, words, threshold)
+    labels = connected_components(found if links is None else links.unionByName(found))
+
+    owners = saved(relabelled(owners, labels, "component_id"), "set-components")
+    linked = sets.where("n_shingles > 0").join(owners, "set_key").select("doc_id", "n_shingles", "component_id")
     alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return linked.unionByName(alone)
 

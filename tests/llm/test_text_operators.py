@@ -75,6 +75,26 @@ def test_similar_documents_match_brute_force(odd_rows, no_rows):
     assert ngram_join.similar_documents(no_rows).count() == 0
 
 
+@pytest.mark.parametrize("few", [1, 16])
+def test_large_groups_of_near_copies_match_brute_force(spark, monkeypatch, few):
+    monkeypatch.setattr(ngram_join, "FEW_DOCUMENTS", few)
+    rng = random.Random(5)
+    # Copies drift apart: many are linked only through others.
+    texts = [prose(900 + n, 90) for n in range(3)]
+    for n in range(70):
+        texts.append(changed(texts[rng.randrange(len(texts))], *rng.sample(range(90), rng.randint(1, 3))))
+    rows = list(enumerate(texts))
+    sets = {n: {tuple(text.split()[k : k + 4]) for k in range(87)} for n, text in rows}
+    linked = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    group = {n: n for n in sets}
+    for _ in sets:
+        for a, b in linked:
+            group[a] = group[b] = min(group[a], group[b])
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+    assert 3 < len(set(group.values())) < len(rows) - 20
+
+
 def test_one_document_of_a_group_stays_with_all_its_columns(spark):
     text = prose(4, 80)
     rows = [(3, text, "x"), (5, changed(text, 40), "y"), (9, prose(5, 80), None)]
