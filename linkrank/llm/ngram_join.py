@@ -15,7 +15,9 @@ product small:
   their last counted n-gram is what follows it in both;
 * where many documents meet in an n-gram, each is first compared with one of them only,
   that with which it has most in common.  Pairs within one component add nothing, so just
-  the pairs that still lie in different components are multiplied, all of them.
+  the pairs that still lie in different components are multiplied, all of them but those
+  whose sets are told apart by parities: two sets differ in at least as many n-grams as
+  in parities of hashed n-gram counts.
 
 The remaining pairs are decided on their full sets.
 """
@@ -39,7 +41,8 @@ COUNT_BITS = 20
 COUNT_CHUNK = 1 << 16
 # Documents in more numbers than this meet a leader before they meet each other.
 FEW_DOCUMENTS = 16
-LEADER_ROUNDS = 2
+# Numbers of 64 parities each that are kept of such a document's set.
+PARITIES = 8
 # Words a task remembers the hashes of; the table starts afresh when full.
 WORDS_KEPT = 1_000_000
 
@@ -160,6 +163,37 @@ def leading_grams(documents: DataFrame, counts: np.ndarray, words: int, threshol
     return documents.select("doc_id", "text").mapInArrow(lead, f"gram bigint, id {id_type}, size int, place int")
 
 
+def set_parities(documents: DataFrame, words: int) -> DataFrame:
+    """``id, parities``: for each bucket of hashed n-grams, whether the set has an odd number of them."""
+
+    @F.arrow_udf("array<bigint>")
+    def parities(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes = WordHashes()
+        for batch in texts:
+            rows = []
+            for text in batch:
+                buckets = (shingle_set(text.as_py(), hashes, words) % np.uint64(64 * PARITIES)).astype(np.int64)
+                odd = np.bincount(buckets, minlength=64 * PARITIES) % 2
+                rows.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            yield pa.array(rows, pa.list_(pa.int64()))
+
+    return documents.select(F.col("doc_id").alias("id"), parities("text").alias("parities"))
+
+
+def _parities_allow(threshold: int) -> Column:
+    """False only if the parities of both sides rule the threshold out; true where a side has none."""
+    differing = sum((F.bit_count(F.get("l.parities", F.lit(n)).bitwiseXOR(F.get("r.parities", F.lit(n)))) for n in range(PARITIES)), F.lit(0))
+    return F.coalesce(differing * (100 + threshold) <= (F.col("l.size") + F.col("r.size")) * (100 - threshold), F.lit(True))
+
+
+def several_components(meetings: DataFrame) -> DataFrame:
+    """``gram, main`` of n-grams whose documents lie in several components, with that of one of them."""
+    mains = meetings.groupBy("gram").agg(
+        F.min_by("component", F.xxhash64("id")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    return mains.where("low <> high").select("gram", "main")
+
+
 def decide_pairs(pairs: DataFrame, documents: DataFrame, words: int, threshold: int) -> DataFrame:
     """The rows of ``pairs`` (``a, b``) whose full sets reach the threshold."""
 
@@ -193,14 +227,15 @@ def _sizes_allow(threshold: int) -> Column:
     return F.least("l.size", "r.size") * 100 >= F.greatest("l.size", "r.size") * threshold
 
 
-def pairs_with_leaders(meetings: DataFrame, threshold: int, turn: int) -> DataFrame:
+def pairs_with_leaders(meetings: DataFrame, threshold: int) -> DataFrame:
     """``a, b``: each document ``b`` with that leader of its n-grams which it meets most often.
 
-    An n-gram's leader is one of its documents, another in each ``turn``.
+    An n-gram's leader is the one of its documents in whose set it comes first.
     """
-    leader = F.min_by(F.struct("id", "size", "component"), F.xxhash64("id", F.lit(turn)))
+    # Rare n-grams of its own push the others back, so the least changed copy has them first.
+    leader = F.min_by(F.struct("id", "size"), F.struct("place", F.xxhash64("id")))
     leaders = meetings.groupBy("gram").agg(leader.alias("l")).select("gram", "l.*")
-    met = leaders.alias("l").join(meetings.alias("r"), "gram").where(_sizes_allow(threshold) & (F.col("l.component") != F.col("r.component")))
+    met = leaders.alias("l").join(meetings.alias("r"), "gram").where(_sizes_allow(threshold) & (F.col("l.id") != F.col("r.id")))
     overlaps = met.groupBy(F.col("l.id").alias("a"), F.col("r.id").alias("b")).agg(F.count(F.lit(1)).alias("common"))
     return overlaps.groupBy("b").agg(F.max_by("a", F.struct("common", "a")).alias("a")).select("a", "b")
 
@@ -208,14 +243,11 @@ def pairs_with_leaders(meetings: DataFrame, threshold: int, turn: int) -> DataFr
 def pairs_apart(meetings: DataFrame, threshold: int) -> DataFrame:
     """``a, b``: documents of different components whose overlap count leaves the threshold in reach."""
     # Of two documents in different components, one is outside the main component of their n-gram.
-    mains = meetings.groupBy("gram").agg(
-        F.min_by("component", F.xxhash64("id")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    apart = meetings.join(mains.where("low <> high").select("gram", "main"), "gram")
+    apart = meetings.join(several_components(meetings), "gram")
     once = (F.col("r.component") == F.col("l.main")) | (F.col("l.id") < F.col("r.id"))
     met = apart.where("component <> main").alias("l").join(
         meetings.alias("r"),
-        (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") != F.col("r.component")) & once & _sizes_allow(threshold),
+        (F.col("l.gram") == F.col("r.gram")) & (F.col("l.component") != F.col("r.component")) & once & _sizes_allow(threshold) & _parities_allow(threshold),
     )
     turned = F.col("l.id") > F.col("r.id")
 
@@ -251,17 +283,18 @@ def similar_documents(documents: DataFrame, *, words: int = WORDS, threshold: in
     meetings = saved(leading.join(shared, "gram"), "meetings")
     discard(leading)
 
-    links, labels = None, None
-    crowded = meetings.where(F.col("n_documents") > FEW_DOCUMENTS).withColumn("component", F.col("id"))
+    members = meetings.select("*", F.col("id").alias("component"), F.lit(None).cast("array<bigint>").alias("parities"))
+    crowded = members.where(F.col("n_documents") > FEW_DOCUMENTS)
+    links = None
     if not crowded.isEmpty():
-        for turn in range(LEADER_ROUNDS):
-            members = crowded if labels is None else relabelled(crowded, labels, "component")
-            found = decide_pairs(pairs_with_leaders(members, threshold, turn), documents, words, threshold)
-            links = found if links is None else links.unionByName(found)
-            labels = connected_components(links)
-    members = meetings.withColumn("component", F.col("id"))
-    if labels is not None:
-        members = saved(relabelled(members, labels, "component"), "members")
+        links = decide_pairs(pairs_with_leaders(crowded, threshold), documents, words, threshold)
+        labels = connected_components(links)
+        crowded = relabelled(crowded, labels, "component")
+        apart = saved(crowded.join(several_components(crowded), "gram").select("id").distinct(), "documents-apart")
+        parities = set_parities(with_ids(documents.select("doc_id", "text"), apart).dropDuplicates(["doc_id"]), words)
+        known = saved(labels.join(parities, "id", "full"), "labels")
+        members = meetings.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        members = saved(members, "members")
     found = decide_pairs(pairs_apart(members, threshold), documents, words, threshold)
     labels = connected_components(found if links is None else links.unionByName(found))
 
