@@ -44,7 +44,7 @@ FEW_DOCUMENTS = 16
 # Numbers of 64 parities each that are kept of such a document's set.
 PARITIES = 8
 # Words a task remembers the hashes of; the table starts afresh when full.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
 
 
 class WordHashes(dict):
