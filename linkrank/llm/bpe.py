@@ -2,6 +2,8 @@
 
 Works with tokenizers that drop white space: no token spans it, so a text is the
 sequence of its words' tokens and each distinct word is encoded only once per task.
+They must also part letters from punctuation and ignore case, so that a word has the
+same tokens at a sentence's start, inside it and at its end.
 
 Very long texts are cut in halves, and those again, down to leaves that are encoded
 in parallel on the cluster.  A cut may fall inside a word, so the tokens around
@@ -15,7 +17,8 @@ one token at each end makes the joined sequence that of the whole text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
 
@@ -33,6 +36,9 @@ LEAF_CHARS = 1 << 16
 WINDOW_TOKENS = 16
 # Words a task remembers; the table starts afresh when full.
 WORDS_KEPT = 300_000
+# Marks after a Latin letter or digit; white space in front of them changes no token.  Some
+# letters of other scripts turn into a letter and an accent, which would belong to the marks.
+CLOSING_MARKS = re.compile("(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])[.,;:!?*$]+")
 
 Tokens = tuple[list[int], list[int], list[int]]  # ids, starts, ends
 
@@ -54,12 +60,18 @@ class WordTable(dict):
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = _tokenizer(definition)
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a b", "a", "b")]
-        if ids[0] != ids[1] + ids[2] or self.tokenizer.decoder is not None:
-            raise ValueError("the tokenizer must drop white space and have no decoder of its own")
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("A b.,", "a", "b", ".,")]
+        if ids[0] != ids[1] + ids[2] + ids[3] or self.tokenizer.decoder is not None:
+            raise ValueError("the tokenizer must drop white space, part marks, ignore case and have no decoder of its own")
 
     def words(self, text: str) -> list[str]:
         """The words of ``text``, all of them in the table."""
+        # Bytes have only A to Z lower-cased.  Special tokens are told by case, so none may come or go.
+        lower = text.encode().lower().decode()
+        if all(lower.count(token) == text.count(token) for token in self.special):
+            text = lower
+        text = CLOSING_MARKS.sub(r" \g<0>", text)
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         new = [w for w in set(words) if w not in self]
         if new:
@@ -67,7 +79,8 @@ class WordTable(dict):
                 self.clear()
                 new = list(set(words))
             for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids = code.ids
+                # Tuples of plain values, which the garbage collector need not visit again.
+                ids = tuple(code.ids)
                 self[word] = (
                     ids,
                     " ".join(map(str, ids)),
@@ -76,11 +89,6 @@ class WordTable(dict):
         return words
 
 
-@lru_cache(maxsize=1)
-def _word_table(definition: str) -> WordTable:
-    return WordTable(definition)
-
-
 def encode_leaf(text: str, tokenizer, offset: int = 0) -> Tokens:
     """Token ids of ``text`` with their first and last character positions, from ``offset``."""
     code = tokenizer.encode(text, add_special_tokens=False)
@@ -148,7 +156,7 @@ RESULT = {
 }
 
 
-def _result(outputs: tuple[str, ...], pieces: list[tuple[list[int], str, str]]) -> dict:
+def _result(outputs: tuple[str, ...], pieces: list[tuple[Sequence[int], str, str]]) -> dict:
     """The asked outputs of a text whose words have the given ids, id texts and decoded texts."""
     row = {}
     if "token_ids" in outputs:
@@ -185,7 +193,7 @@ def encode_documents(
 
     @F.arrow_udf(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = _word_table(definition)
+        table = WordTable(definition)
         for batch in batches:
             rows = []
             for value in batch:

@@ -136,6 +136,7 @@ def test_tokens_equal_those_of_the_whole_text(spark, odd_rows, no_rows):
     with open(path, encoding="utf-8") as f:
         tokenizer = bpe._tokenizer(f.read())
     awkward = ["x" * 700, "end<|endoftext|>start" * 30, "Ünïcödé  　字" * 50, "it's 'tis 1234567 " * 40]
+    awkward += ["<|ENDOFTEXT|>. A<|endoftext|>, B!", "K. ı. İ, ǅ: Σας. ΑΣ, É. e\u0301.", "A_.b, _. a.'s .'S x,\u0338y ²,³. 3.14"]
     documents = odd_rows.unionByName(spark.createDataFrame([(100 + n, t) for n, t in enumerate(awkward)], SCHEMA))
     for leaf_chars in (64, 1000):
         got = bpe.encode_documents(documents, path, ("token_ids", "decoded"), leaf_chars=leaf_chars).collect()
