@@ -4,7 +4,8 @@ Components are found by distributed union-find, with DataFrame operations only:
 node points to its smallest neighbour, pointers are doubled until they end at a root,
 and links between nodes of one root are dropped.  What is left is a much smaller graph
 of roots, which goes through the same steps until no link remains.  Each step is written
-to the shared folder, which cuts the lineage; only whether rows remain reaches the driver.
+to the shared folder, which cuts the lineage, and deleted once the next one is there; only
+whether rows remain reaches the driver.
 """
 
 from __future__ import annotations
@@ -81,14 +82,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         while True:
             above = parents.select(F.col("id").alias("via"), F.col("component").alias("beyond"))
             moved = saved(parents.join(above, F.col("component") == F.col("via")).drop("via"), "parents")
+            discard(parents)
+            parents = moved.select("id", F.col("beyond").alias("component"))
             if moved.where("component <> beyond").isEmpty():
                 break
-            parents = moved.select("id", F.col("beyond").alias("component"))
+        left = between(relabelled(relabelled(edges, parents, "a"), parents, "b"))
+        discard(edges)
+        edges = left
         if labels is None:
             labels = parents
         else:
             # Roots of earlier steps are nodes of this one; every node was in the first.
-            labels = saved(relabelled(labels, parents, "component"), "labels")
-        edges = between(relabelled(relabelled(edges, parents, "a"), parents, "b"))
+            moved = saved(relabelled(labels, parents, "component"), "labels")
+            discard(labels)
+            discard(parents)
+            labels = moved
         if edges.isEmpty():
+            discard(edges)
             return labels
