@@ -55,7 +55,7 @@ from linkrank.operators.graph import (
     normalize_edges,
     out_degrees,
 )
-from linkrank.session import ensure_checkpoint_dir, stored
+from linkrank.session import ensure_checkpoint_dir, free_shuffles, stored
 
 # Rounds between checkpoints of the ranks.  Hot sources read the ranks twice
 # per round, so their plans are cut more often to keep plans small.
@@ -221,8 +221,12 @@ def received(graph: RankGraph, ranks: DataFrame, share: Column) -> DataFrame:
 
 
 def checkpoint_round(_: int, ranks: DataFrame) -> DataFrame:
-    """Default per-round hook: materialise the ranks in the shared checkpoint folder."""
+    """Default per-round hook: materialise the ranks in the shared checkpoint folder.
+
+    Rounds before the last checkpoint are no longer needed by then, so their shuffle files go first.
+    """
     ensure_checkpoint_dir(ranks.sparkSession)
+    free_shuffles(ranks.sparkSession)
     return ranks.checkpoint(eager=True)
 
 

@@ -1,10 +1,13 @@
 """PageRank on tiny graphs with known ranks, parameter checks and laws."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from support import edges_df
-from linkrank.operators import pagerank, pagerank_step, rank_mass_trace
+from linkrank.operators import pagerank, pagerank_step, rank_mass_trace, ranking
+from linkrank.session import free_shuffles
 
 FLOOR = 1 - 0.85
 
@@ -168,3 +171,18 @@ def test_mass_trace_same_with_and_without_hot_sources(spark):
     assert [t for t, _, _ in plain] == [t for t, _, _ in split] == [2, 4, 6, 8, 10]
     for (_, a, n), (_, b, m) in zip(plain, split):
         assert a == pytest.approx(b, rel=1e-12) and n == m
+
+
+def test_shuffle_files_of_earlier_rounds_are_deleted(spark, monkeypatch):
+    """A run of many rounds keeps the files of the last ones only."""
+    left = []
+
+    def free_and_count(session):
+        free_shuffles(session)
+        time.sleep(0.5)
+        left.append(session._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size())
+
+    monkeypatch.setattr(ranking, "free_shuffles", free_and_count)
+    pagerank(edges_df(spark, TINY["diamond"][0]), 12, checkpoint_every=1)
+    # Each of the last ten rounds shuffled at least once.
+    assert len(left) == 12 and left[-1] - left[1] < 10
