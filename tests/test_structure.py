@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from linkrank import operators as ops
+from linkrank.operators import ranking
 from linkrank.plans import structure
 from support import assert_same_rows, data_dir, duck_rows, edges_df
 
@@ -133,3 +134,11 @@ def test_best_referrers_are_picked_before_the_shuffle(spark):
 )
 def test_matches_sql(spark, job, sql, scale):
     assert_same_rows(job(spark, data_dir(scale)).collect(), duck_rows(data_dir(scale), sql), rel=1e-7)
+
+
+def test_hub_rounds_free_their_shuffle_files(spark, monkeypatch):
+    freed = []
+    monkeypatch.setattr(ranking, "free_shuffles", lambda session: freed.append(1))
+    ops.hubs_and_authorities(edges_df(spark, [(0, 1), (1, 2), (2, 0)]), 5)
+    # After rounds 2 and 4, and three times in the last.
+    assert len(freed) == 5
