@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from linkrank import operators as ops
-from linkrank.operators import ranking
+from linkrank.operators import paths, ranking
 from linkrank.plans import structure
 from support import assert_same_rows, data_dir, duck_rows, edges_df
 
@@ -140,5 +140,28 @@ def test_hub_rounds_free_their_shuffle_files(spark, monkeypatch):
     freed = []
     monkeypatch.setattr(ranking, "free_shuffles", lambda session: freed.append(1))
     ops.hubs_and_authorities(edges_df(spark, [(0, 1), (1, 2), (2, 0)]), 5)
-    # After rounds 2 and 4, and three times in the last.
-    assert len(freed) == 5
+    # After each set of authorities and of hubs.
+    assert len(freed) == 10
+
+
+@pytest.mark.parametrize("hot_degree", [None, 3])
+def test_searches_do_not_move_the_links(spark, hot_degree):
+    pairs = random_links(9)
+    graph = ops.prepare_graph(edges_df(spark, pairs), hot_degree=hot_degree)
+    start = spark.createDataFrame([(0,), (3,)], "page_id BIGINT")
+    found = paths.links_from(graph, start)
+    got = [tuple(r) for r in found.collect()]
+    assert sorted(got) == sorted({(a, b) for a, b in whole(pairs) if a in (0, 3)})
+    # The join reads the cached links as they lie; what the cache was made by is listed below it.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan.split("InMemoryRelation")[0] and "Exchange" not in plan.split("InMemoryRelation")[0]
+    graph.release()
+
+
+@pytest.mark.parametrize("hot_degree", [None, 3])
+def test_largest_component_without_the_best_linked_page(spark, hot_degree):
+    # Page 1 has the most links, the ring from 10 the most pages; page 1's pair leads to it.
+    pairs = [(1, 2), (2, 1)] * 9 + [(n, 10 + (n - 9) % 5) for n in range(10, 15)] + [(2, 10), (14, 20), (30, 31)]
+    got = {tuple(r) for r in ops.site_structure(edges_df(spark, pairs), hot_degree=hot_degree).collect()}
+    want = {(n, 10, 5, "core") for n in range(10, 15)} | {(1, 1, 2, "upstream"), (2, 1, 2, "upstream"), (20, 20, 1, "downstream")}
+    assert got == want | {(30, 30, 1, "apart"), (31, 31, 1, "apart")}
