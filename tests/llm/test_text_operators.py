@@ -121,6 +121,22 @@ def test_near_equal_lines_are_found_among_lines_with_the_same_beginning(spark, m
     assert {r["doc_id"]: r["kept_doc"] for r in groups} == {n: n % 100 for n, _ in rows}
 
 
+def test_unlike_lines_of_the_same_common_words_are_not_compared(spark, monkeypatch):
+    words, rng = prose(5, 60).split(" "), random.Random(5)
+    rows = [(n, " ".join(rng.choices(words, k=40))) for n in range(400)]
+    rows.append((400, changed(rows[0][1], 20)))
+    compared, bands_of = [], line_dedup.similar_lines
+
+    def counted(bands, texts, threshold):
+        compared.append(bands.select("line_id").distinct().count())
+        return bands_of(bands, texts, threshold)
+
+    monkeypatch.setattr(line_dedup, "similar_lines", counted)
+    groups = line_dedup.line_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["kept_doc"] for r in groups} == {n: n % 400 for n, _ in rows}
+    assert compared[0] < 40
+
+
 def test_short_lines_with_a_changed_end_are_found(spark):
     # Made-up lines, each with a copy whose first letter is another.
     lines = [prose(300 + n, 3) for n in range(200)]
