@@ -30,6 +30,7 @@ from linkrank.operators.graph import (
 )
 from linkrank.operators.neighbours import link_cores, neighbour_pairs, page_triangles
 from linkrank.operators.hubs import hubs_and_authorities
+from linkrank.operators.link_sums import LinkSums, lay_out
 from linkrank.operators.paths import click_depth, site_structure
 from linkrank.operators.positions import average_positions, with_positions
 from linkrank.operators.quality import (
@@ -46,6 +47,7 @@ from linkrank.operators.quality import (
     top_out_degree,
 )
 from linkrank.operators.ranking import (
+    CHECKPOINT_EVERY,
     RankGraph,
     contributions,
     initial_ranks,
