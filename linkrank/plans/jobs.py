@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from linkrank import operators as ops
 from linkrank import sources as src
-from linkrank.functions import DAMPING, ITERATIONS
-from linkrank.session import hadoop_path, scratch_path
+from linkrank.functions import DAMPING, ITERATIONS, floor_rank
+from linkrank.session import free_shuffles, hadoop_path, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -149,21 +149,23 @@ def ranking_job_restart(
         row = spark.createDataFrame([(key, attempt, round_no)], PROGRESS_SCHEMA)
         row.write.mode("append").parquet(f"{state_dir}/progress")
 
-    graph = ops.prepare_graph(edges)
+    graph = ops.lay_out(edges)
     try:
-        if done > 0:
-            ranks = src.read_ranks(spark, f"{rounds}/round={done}")
-        else:
-            ranks = ops.initial_ranks(graph.pages)
+        scores = graph.scores(src.read_ranks(spark, f"{rounds}/round={done}") if done > 0 else None)
+        ranks = graph.table(scores, "rank")
         for t in range(done + 1, num_iterations + 1):
-            nxt = ops.propagate(graph, ranks, damping)
-            nxt.write.mode("overwrite").parquet(f"{rounds}/round={t}")
+            scores = graph.next_scores(scores, floor_rank(damping), damping, shared=True)
+            graph.table(scores, "rank").write.mode("overwrite").parquet(f"{rounds}/round={t}")
             note(t)
             ranks = src.read_ranks(spark, f"{rounds}/round={t}")
+            if t % ops.CHECKPOINT_EVERY == 0:
+                # Go on from the written ranks, so that Spark can delete the shuffle files of these rounds.
+                scores = graph.scores(ranks)
+                free_shuffles(spark)
             if stop_after_round is not None and t >= stop_after_round and t < num_iterations:
                 return None
         written = src.write_ranks(ranks, target, sources=(source,))
-        num_pages = graph.pages.count()
+        num_pages = sum(pages for (pages,) in graph.measured(lambda numbers: (len(numbers),), graph.scores()))
     finally:
         graph.release()
     _check_page_count(written, num_pages)
